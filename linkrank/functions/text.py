@@ -6,7 +6,7 @@ inside whole-stage code generation); nothing here calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The predicate that marks a wiki page link triple.
@@ -39,28 +39,47 @@ SEARCH_TRIPLE = triple_pattern(ASCII_WS_CLASS, anchored=False)
 ANCHORED_TRIPLE = triple_pattern(UNICODE_WS_CLASS, anchored=True)
 
 
-def triple_terms(value: Column, anchored: bool = False) -> Column:
-    """Struct(subject, predicate, object) of the first triple match, or null.
+def triple_match(value: Column, anchored: bool = False) -> Column:
+    """The text of the first triple match in the line, or '' when there is none."""
+    return F.regexp_extract(value, ANCHORED_TRIPLE if anchored else SEARCH_TRIPLE, 0)
 
-    The line is matched once; the matched text is then split at its two
-    term boundaries, which is cheaper than three separate group extractions
-    on long literal lines.
+
+def _ws_chars(anchored: bool) -> str:
+    """The separator characters themselves, for trimming."""
+    if not anchored:
+        return " \t\n\r\f\x0b"
+    spaces = "".join(chr(c) for c in range(0x2000, 0x200B))
+    return " \t\n\r\f\x0b\x85\xa0\u1680" + spaces + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def with_triple(df: DataFrame, name: str = "t", anchored: bool = False,
+                value: str = "value") -> DataFrame:
+    """Add ``name`` = struct(subject, predicate, object) of the first triple in ``value``.
+
+    The column is null when the line holds no triple. The line is searched
+    once; terms hold no '>', so the matched text splits at its '>'
+    characters with plain string functions. Each step is its own projection
+    whose results are used more than once, so Catalyst keeps them apart and
+    every expression is evaluated once per row.
     """
-    ws = UNICODE_WS_CLASS if anchored else ASCII_WS_CLASS
-    pattern = ANCHORED_TRIPLE if anchored else SEARCH_TRIPLE
-    match = F.regexp_extract(value, pattern, 0)
-    # Terms hold no '>', so '>' + white space + '<' occurs exactly twice.
-    parts = F.split(match, f">[{ws}]+<", 3)
-    first = F.get(parts, 0)
-    last = F.get(parts, 2)
-    return F.when(
-        match != "",
-        F.struct(
-            first.substr(F.lit(2), F.length(first)).alias("subject"),
-            F.get(parts, 1).alias("predicate"),
-            last.substr(F.lit(1), F.length(last) - 1).alias("object"),
-        ),
-    )
+    ws = F.lit(_ws_chars(anchored))
+    m, f, p, o = (f"_{name}_{x}" for x in ("m", "f", "p", "o"))
+    matched = df.withColumn(m, triple_match(F.col(value), anchored))
+    first = F.substring_index(F.col(m), ">", 1)                    # '<subject'
+    two = F.substring_index(F.col(m), ">", 2)                      # '<subject> <predicate'
+    pieces = matched.select(
+        "*", first.alias(f),
+        F.ltrim(two.substr(F.length(first) + 2, F.length(two)), ws).alias(p),
+        F.ltrim(F.substring_index(F.col(m), ">", -2), ws).alias(o))  # '<object>'
+    terms = F.struct(
+        F.col(f).substr(F.lit(2), F.length(f)).alias("subject"),
+        F.col(p).substr(F.lit(2), F.length(p)).alias("predicate"),
+        F.col(o).substr(F.lit(2), F.length(o) - 2).alias("object"))
+    # A one-element explode ends the chain: filters on the result refer to
+    # generator output, so the optimizer cannot push them below it and
+    # re-inline the search into each filter condition.
+    rest = [c for c in pieces.columns if c not in (m, f, p, o)]
+    return pieces.select(*rest, F.explode(F.array(F.when(F.col(m) != "", terms))).alias(name))
 
 
 def local_name(iri: Column) -> Column:

@@ -108,7 +108,9 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     spark = edges.sparkSession
     keys = list(keys)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select(*keys, "src", "dst")
+    # The edges feed three aggregates below; keep them instead of re-deriving
+    # them (parsing the whole dump) three times.
+    e = edges.select(*keys, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     deg = e.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("deg"))
     deg = deg.persist(StorageLevel.MEMORY_AND_DISK)
     stats = deg.agg(F.sum("deg").alias("e"), F.max("deg").alias("m")).first()
@@ -142,6 +144,7 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
     laid.count()
     deg.unpersist()
+    e.unpersist()
     return PreparedGraph(keys, laid, vertices, n_edges, n_vertices, strategy, n)
 
 

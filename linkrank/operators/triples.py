@@ -34,9 +34,8 @@ def parse_triples(lines: DataFrame, anchored: bool = False) -> DataFrame:
     parse. ``anchored=True`` requires the triple at the first character and
     accepts any Unicode white space between terms.
     """
-    t = text.triple_terms(F.col("value"), anchored=anchored)
     keys = _carried(lines)
-    return (lines.select(*keys, t.alias("t"))
+    return (text.with_triple(lines.select(*keys, "value"), anchored=anchored)
             .where(F.col("t").isNotNull())
             .select(*keys, "t.subject", "t.predicate", "t.object"))
 
@@ -86,8 +85,7 @@ def ingest_funnel(lines: DataFrame, predicate: str = text.LINK_PREDICATE,
 
     A single aggregate over one scan, before any de-duplication.
     """
-    t = text.triple_terms(F.col("value"), anchored=anchored)
-    return lines.select(t.alias("t")).agg(
+    return text.with_triple(lines.select("value"), anchored=anchored).agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count("t").alias("parsed_lines"),
         F.count_if(F.col("t.predicate") == F.lit(predicate)).alias("wikilink_lines"),
@@ -130,7 +128,6 @@ def classify_lines(lines: DataFrame, predicate: str = text.LINK_PREDICATE) -> Da
     continuation, blank_node, unparsed.
     """
     v = F.col("value")
-    t = text.triple_terms(v)
     src = text.local_name(F.col("t.subject"))
     dst = text.local_name(F.col("t.object"))
     kind = (F.when(text.is_blank(v), "blank")
@@ -141,7 +138,7 @@ def classify_lines(lines: DataFrame, predicate: str = text.LINK_PREDICATE) -> Da
             .when(text.starts_with_ws(v), "continuation")
             .when(v.startswith("_:"), "blank_node")
             .otherwise("unparsed"))
-    return lines.select(*LINE_KEYS, "value", t.alias("t")).select(
+    return text.with_triple(lines.select(*LINE_KEYS, "value")).select(
         *LINE_KEYS, "value", kind.alias("kind"))
 
 
@@ -154,9 +151,8 @@ def parser_disagreements(lines: DataFrame) -> DataFrame:
 
     Both parsers run on the same scan; no join is needed.
     """
-    s = text.triple_terms(F.col("value"), anchored=False)
-    a = text.triple_terms(F.col("value"), anchored=True)
-    both = lines.select(*LINE_KEYS, s.alias("s"), a.alias("a"))
+    both = text.with_triple(text.with_triple(lines.select(*LINE_KEYS, "value"), "s"),
+                            "a", anchored=True)
     differ = (F.col("s").isNull() != F.col("a").isNull()) | (
         F.col("s").isNotNull() & F.col("a").isNotNull() & (F.col("s") != F.col("a")))
     return both.where(differ).select(*LINE_KEYS, F.col("s").isNotNull().alias("searched"),
