@@ -114,6 +114,15 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_rank_quantiles(_usable(spark, tables_dir))
 
 
+def merge_run_records(spark: SparkSession, tables_dir: str,
+                      table_path: str | None = None) -> DataFrame:
+    """Upsert the run records into a run table keyed by output folder; return it."""
+    from linkrank.session import scratch_path
+    from linkrank.streaming.run_stream import merge_runs
+
+    return merge_runs(spark, _runs(spark, tables_dir), table_path or scratch_path(spark, "runs"))
+
+
 SUMMARY_COLUMNS = ["config", "runs", "nodes_mean", "nodes_std", "links_mean", "links_std",
                    "time_mean", "time_std", "time_min", "time_max", "iter_mean", "iter_std",
                    "time_text"]

@@ -151,3 +151,16 @@ SELECT u.config, u.source_file, count(DISTINCT u.node)::BIGINT AS n_nodes,
        max(abs(u.rank - m.rank)) AS max_abs_diff
 FROM u JOIN m USING (config, node) GROUP BY u.config, u.source_file
 """
+MERGE_RUN_RECORDS = """
+SELECT output_path, source_file, written_at, input_path, num_iterations, num_nodes, num_links,
+       total_time_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY output_path
+                                   ORDER BY written_at DESC, source_file) AS k
+      FROM run_records WHERE output_path IS NOT NULL)
+WHERE k = 1
+"""
+INGEST_RUN_RECORDS_STREAM = f"""
+SELECT source_file, {CONFIG} AS config, written_at, output_path, num_iterations, num_nodes,
+       num_links, total_time_seconds, avg_iteration_time_seconds
+FROM (SELECT DISTINCT * FROM run_records)
+"""
