@@ -47,7 +47,10 @@ METADATA_SCHEMA = T.StructType([
     T.StructField("top_10", T.ArrayType(TOP_ENTRY)),
 ])
 
-_ORDER = [F.desc("rank"), F.asc("node")]
+
+def _order() -> list:
+    """Highest rank first, ties by node in code-point order."""
+    return [F.desc("rank"), F.asc("node")]
 
 
 def sink_ranks_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
@@ -57,7 +60,7 @@ def sink_ranks_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
     order, so reading the folder's files by name gives the global order.
     """
     df = ranks.select("node", "rank")
-    df = df.orderBy(*_ORDER).limit(k) if k is not None else df.orderBy(*_ORDER)
+    df = df.orderBy(*_order()).limit(k) if k is not None else df.orderBy(*_order())
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -68,13 +71,18 @@ def sink_single_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
     which a single output file requires.
     """
     df = ranks.select("node", "rank")
-    df = df.orderBy(*_ORDER).limit(k) if k is not None else df.orderBy(*_ORDER)
+    df = df.orderBy(*_order()).limit(k) if k is not None else df.orderBy(*_order())
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_ranks_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ranking CSV folder or file written by the sinks above."""
-    return spark.read.schema(RANK_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    """Read a ranking CSV folder or file written by the sinks above.
+
+    ``multiLine`` lets a quoted name hold a line break; each part file is then
+    read by one task, and the writers produce one part file per partition.
+    """
+    return spark.read.schema(RANK_SCHEMA).options(**CSV_OPTIONS).option(
+        "multiLine", "true").csv(path)
 
 
 def sink_run_metadata(spark: SparkSession, record: dict, path: str) -> DataFrame:
