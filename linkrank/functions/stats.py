@@ -8,6 +8,7 @@
 * ``exact_quantiles`` finds linearly interpolated percentiles per group by
   looking up the two neighbouring order statistics in the globally numbered
   rows, so a group is never gathered into one task, however large it is.
+  Inputs that a count proves small use Spark's exact ``percentile`` instead.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of a side that may be broadcast after it has been counted.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
+# Values that the built-in exact ``percentile`` may hold in memory, checked by
+# counting the whole input first; larger inputs use order statistics.
+IN_MEMORY_PERCENTILE_LIMIT = 1_000_000
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -82,6 +86,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if vals.limit(IN_MEMORY_PERCENTILE_LIMIT + 1).count() <= IN_MEMORY_PERCENTILE_LIMIT:
+        # The whole input is proven small, so no group can outgrow memory.
+        names = list(probs)
+        agg = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile("_v", F.array(*[F.lit(float(probs[k])) for k in names])).alias("_q"))
+        return agg.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
     numbered = with_global_position(vals, [F.col(k).asc_nulls_first() for k in keys]
                                     + [F.col("_v").asc()], "_pos")
     sizes = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),

@@ -44,7 +44,7 @@ from linkrank.sources import fs
 DAMPING = 0.85
 ITERATIONS = 10
 # Vertices whose ranks may be broadcast to every task in the broadcast plan.
-BROADCAST_VERTEX_LIMIT = 1_000_000
+BROADCAST_VERTEX_LIMIT = 250_000
 
 
 def base_rank(damping: float) -> float:

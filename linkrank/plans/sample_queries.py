@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,9 @@ def sample_shard(spark: SparkSession, input_path: str, output_path: str,
     (JSON). Returns the kept rows read back from ``kept``.
     """
     lines = read_dump(spark, input_path)
-    subjects = S.statement_subjects(lines)
+    # The kept lines and the statistics both read the subject-annotated
+    # lines; keep them (spilling to disk) instead of ordering the dump twice.
+    subjects = S.statement_subjects(lines).persist(StorageLevel.MEMORY_AND_DISK)
     sharded = S.with_shard(S.sample_by_subject(subjects, rate), shards)
     base = output_path.rstrip("/")
     sharded.write.mode("overwrite").parquet(f"{base}/kept")
@@ -94,6 +97,7 @@ def sample_shard(spark: SparkSession, input_path: str, output_path: str,
     stats.coalesce(1).write.mode("overwrite").json(f"{base}/stats")
     sizes = S.shard_sizes(kept, shards)
     sizes.coalesce(1).write.mode("overwrite").json(f"{base}/shard_sizes")
+    subjects.unpersist()
     return SampleRun(kept.select("file", "line_no", "value", "subject", "shard"), stats, sizes)
 
 

@@ -119,3 +119,18 @@ def test_histogram_constant_group(spark):
     rows = [("x/k1.csv", 1, "node", "rank"), ("x/k1.csv", 2, "A", "2.0"), ("x/k1.csv", 3, "B", "2.0")]
     hist = K.rank_histogram(K.scan_rank_csv(cells(spark, rows))).orderBy("bin").collect()
     assert hist[0]["lo"] == 1.5 and hist[-1]["hi"] == 2.5 and hist[25]["n"] == 2
+
+
+def test_both_percentile_paths_agree(spark, monkeypatch):
+    from linkrank.functions import stats
+    rng = np.random.default_rng(5)
+    rows = [(g, float(x)) for g in ("a", "b") for x in rng.exponential(size=41)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    small = {r["g"]: (r["n"], r["q1"], r["q3"]) for r in
+             exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}).collect()}
+    monkeypatch.setattr(stats, "IN_MEMORY_PERCENTILE_LIMIT", 10)
+    large = {r["g"]: (r["n"], r["q1"], r["q3"]) for r in
+             exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}).collect()}
+    assert small.keys() == large.keys()
+    for g in small:
+        assert small[g] == pytest.approx(large[g], rel=1e-12)
