@@ -5,13 +5,14 @@ vertex v at once, ``r(v) = (1 - d) + d * sum(r(u) / outdeg(u))`` over edges
 u -> v. There is no division by the vertex count and no convergence test;
 rank held by vertices without out-links is not passed on.
 
-Execution plan of one round, on flat edges (never per-source arrays):
+Names are replaced by 64-bit vertex ids once. Execution plan of one round,
+on flat edges of ids (never per-source arrays):
 
-1. ranks -> one row per (source, split) -> shuffle on (keys, src, split)
-2. join with the edges, which were partitioned once on (keys, src, split)
-   and persisted, so the edges are not shuffled again in any round
+1. ranks -> one row per (source, split) -> shuffle on (src, split)
+2. join with the edges, which were partitioned once on (src, split) and
+   persisted, so the edges are not shuffled again in any round
 3. partial + final sum of the shares by target (map-side combine)
-4. left join from the persisted vertex table, partitioned by (keys, node),
+4. left join from the persisted vertex table, partitioned by vertex id,
    which is co-partitioned with the sum, so pages without in-links get the
    base rank without another shuffle of the vertices.
 
@@ -29,6 +30,7 @@ stopped run resume from the last completely saved round.
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.functions.stats import broadcast_if_small, with_global_position
+from linkrank.session import checkpoint_dir
 from linkrank.sources import fs
 
 DAMPING = 0.85
@@ -81,11 +84,12 @@ def fill_missing_ranks(vertices: DataFrame, ranks: DataFrame,
 
 @dataclass
 class PreparedGraph:
-    """Edges and vertices laid out for repeated rounds."""
+    """Edges and vertices laid out for repeated rounds, with integer vertex ids."""
 
     keys: list[str]
-    edges: DataFrame      # keys, src, dst, deg (double), split
-    vertices: DataFrame   # keys, node, nsplit (0 without out-links)
+    ids: DataFrame        # keys, node, vid: the name of every vertex id (checkpointed)
+    edges: DataFrame      # s, d (vertex ids), deg (double), split
+    vertices: DataFrame   # vid, nsplit (0 without out-links)
     n_edges: int
     n_vertices: int
     strategy: str
@@ -95,38 +99,59 @@ class PreparedGraph:
         self.edges.unpersist()
         self.vertices.unpersist()
 
+    def named(self, ranks: DataFrame) -> DataFrame:
+        """(keys..., node, rank) for ranks keyed by vertex id."""
+        return ranks.join(self.ids, "vid").select(*self.keys, "node", "rank")
+
 
 def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "auto",
-                  partitions: int | None = None, split_edges: int | None = None) -> PreparedGraph:
+                  partitions: int | None = None, split_edges: int | None = None,
+                  ids_path: str | None = None) -> PreparedGraph:
     """Lay out a distinct edge table (keys, src, dst) for ranking rounds.
 
+    Names become 64-bit vertex ids once, in a dictionary written to the
+    checkpoint folder; every round then moves ids and doubles instead of
+    names. Ids are unique across key groups, so graphs of different keys
+    stay apart without carrying the keys through the rounds.
+
     ``strategy`` is ``copartitioned`` (edges partitioned once by source and
     reused), ``broadcast`` (ranks broadcast to the edges; only allowed when
     the vertex count is within ``BROADCAST_VERTEX_LIMIT``) or ``auto``, which
     picks broadcast for small graphs and co-partitioning otherwise.
+
+    With ``ids_path`` the dictionary is kept there; when a committed one is
+    already there (a run being resumed) it is reused, so saved ranks keep
+    their meaning.
     """
     spark = edges.sparkSession
     keys = list(keys)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The edges feed three aggregates below; keep them instead of re-deriving
-    # them (parsing the whole dump) three times.
+    # The edges feed the dictionary and the id lookups below; keep them
+    # instead of re-deriving them (parsing the whole dump) several times.
     e = edges.select(*keys, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    deg = e.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("deg"))
-    deg = deg.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = deg.agg(F.sum("deg").alias("e"), F.max("deg").alias("m")).first()
-    n_edges = int(stats["e"] or 0)
+    ids_saved = _vertex_ids(e, keys, ids_path)
+    n_vertices = ids_saved.count()
+
+    lookup = broadcast_if_small(ids_saved)
+    src_ids = lookup.select(*keys, F.col("node").alias("src"), F.col("vid").alias("s"))
+    dst_ids = lookup.select(*keys, F.col("node").alias("dst"), F.col("vid").alias("d"))
+    flat = (e.join(src_ids, [*keys, "src"]).join(dst_ids, [*keys, "dst"])
+            .select("s", "d").persist(StorageLevel.MEMORY_AND_DISK))
+    deg = flat.groupBy("s").agg(F.count(F.lit(1)).alias("deg")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    n_edges = int(deg.agg(F.sum("deg")).first()[0] or 0)
+    e.unpersist()
     if split_edges is None:
         split_edges = max(1, math.ceil(n_edges / n))
     nsplit = F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(split_edges))).cast("int")
     deg = deg.withColumn("nsplit", nsplit)
 
-    vertices = (e.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
-                .join(deg.select(*keys, F.col("src").alias("node"), "nsplit"),
-                      [*keys, "node"], "left")
-                .select(*keys, "node", F.coalesce("nsplit", F.lit(0)).alias("nsplit"))
-                .repartition(n, *keys, "node")
+    vertices = (ids_saved.select("vid")
+                .join(deg.select(F.col("s").alias("vid"), "nsplit"), "vid", "left")
+                .select("vid", F.coalesce("nsplit", F.lit(0)).alias("nsplit"))
+                .repartition(n, "vid")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    n_vertices = vertices.count()
+    vertices.count()
 
     if strategy == "auto":
         strategy = "broadcast" if n_vertices <= BROADCAST_VERTEX_LIMIT else "copartitioned"
@@ -135,52 +160,76 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     if strategy not in ("broadcast", "copartitioned"):
         raise ValueError(f"unknown strategy {strategy!r}")
 
-    split = F.pmod(F.xxhash64("dst"), F.col("nsplit")).cast("int")
-    laid = (e.join(broadcast_if_small(deg), [*keys, "src"])
-            .select(*keys, "src", "dst", F.col("deg").cast("double").alias("deg"),
-                    split.alias("split")))
+    split = F.pmod(F.xxhash64("d"), F.col("nsplit")).cast("int")
+    laid = (flat.join(broadcast_if_small(deg), "s")
+            .select("s", "d", F.col("deg").cast("double").alias("deg"), split.alias("split")))
     if strategy == "copartitioned":
-        laid = laid.repartition(n, *keys, "src", "split")
+        laid = laid.repartition(n, "s", "split")
     laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
     laid.count()
     deg.unpersist()
-    e.unpersist()
-    return PreparedGraph(keys, laid, vertices, n_edges, n_vertices, strategy, n)
+    flat.unpersist()
+    return PreparedGraph(keys, ids_saved, laid, vertices, n_edges, n_vertices, strategy, n)
+
+
+def _vertex_ids(edges: DataFrame, keys: list[str], ids_path: str | None) -> DataFrame:
+    """(keys..., node, vid) for every endpoint, materialised so ids never change."""
+    spark = edges.sparkSession
+    if ids_path and fs.committed(spark, ids_path):
+        return spark.read.parquet(ids_path)
+    names = edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    ids = names.withColumn("vid", F.monotonically_increasing_id())
+    if ids_path:
+        ids.write.mode("overwrite").parquet(ids_path)
+        return spark.read.parquet(ids_path)
+    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(spark)
+    saved = ids.checkpoint(eager=True)
+    ids.unpersist()
+    return saved
 
 
 def rank_round(graph: PreparedGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One synchronous round: (keys, node, nsplit, rank) -> the same columns."""
-    keys = graph.keys
+    """One synchronous round: (vid, nsplit, rank) -> the same columns."""
     if graph.strategy == "broadcast":
-        senders = ranks.where(F.col("nsplit") > 0).select(
-            *keys, F.col("node").alias("src"), "rank")
-        shares = graph.edges.join(F.broadcast(senders), [*keys, "src"])
+        senders = ranks.where(F.col("nsplit") > 0).select(F.col("vid").alias("s"), "rank")
+        shares = graph.edges.join(F.broadcast(senders), "s")
     else:
         senders = ranks.where(F.col("nsplit") > 0).select(
-            *keys, F.col("node").alias("src"), "rank",
+            F.col("vid").alias("s"), "rank",
             F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("split"))
-        shares = graph.edges.join(senders, [*keys, "src", "split"])
-    sums = (shares.select(*keys, F.col("dst").alias("node"),
-                          (F.col("rank") / F.col("deg")).alias("c"))
-            .groupBy(*keys, "node").agg(F.sum("c").alias("s")))
+        shares = graph.edges.join(senders, ["s", "split"])
+    sums = (shares.select(F.col("d").alias("vid"), (F.col("rank") / F.col("deg")).alias("c"))
+            .groupBy("vid").agg(F.sum("c").alias("s")))
     base = base_rank(damping)
-    return graph.vertices.join(sums, [*keys, "node"], "left").select(
-        *keys, "node", "nsplit",
+    return graph.vertices.join(sums, "vid", "left").select(
+        "vid", "nsplit",
         F.when(F.col("s").isNull(), F.lit(base))
         .otherwise(F.lit(base) + F.lit(damping) * F.col("s")).alias("rank"))
 
 
+RANK_STATE_SCHEMA = T.StructType([
+    T.StructField("vid", T.LongType()),
+    T.StructField("nsplit", T.IntegerType()),
+    T.StructField("rank", T.DoubleType()),
+])
+
+
 class RankState:
     """Saved rounds of one ranking run, one folder ``<path>/round=<k>`` per round."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = None  # set from the graph's vertex table before the first round
 
     def round_path(self, k: int) -> str:
         return f"{self.path}/round={k}"
 
+    @property
+    def ids_path(self) -> str:
+        """Where the run's vertex-id dictionary is kept (hidden from the round reader)."""
+        return f"{self.path}/_ids"
+
     def last_round(self, upto: int) -> int | None:
         """The highest round in 0..upto whose write was committed, or None."""
         for k in range(upto, -1, -1):
@@ -191,46 +240,38 @@ class RankState:
     def save(self, ranks: DataFrame, k: int) -> DataFrame:
         # The committer writes _SUCCESS only after every file of the round is
         # in place, so a round cut short is never taken for a finished one.
-        ranks.write.mode("overwrite").parquet(self.round_path(k))
+        ranks.select("vid", "nsplit", "rank").write.mode("overwrite").parquet(self.round_path(k))
         return self.load(k)
 
     def load(self, k: int) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.round_path(k))
+        return self.spark.read.schema(RANK_STATE_SCHEMA).parquet(self.round_path(k))
 
     def all_rounds(self, upto: int) -> DataFrame:
-        """Every saved round 0..upto as (round, keys..., node, rank)."""
+        """Every saved round 0..upto as (vid, nsplit, rank, round)."""
         df = self.spark.read.parquet(self.path)
         return df.where(F.col("round") <= upto)
 
 
 def default_state_path(spark: SparkSession) -> str:
-    from linkrank.session import checkpoint_dir
-
     return f"{checkpoint_dir(spark).rstrip('/')}/rank-state-{uuid.uuid4().hex[:12]}"
 
 
 def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
                state: RankState | None = None, resume: bool = False,
                stop_after: int | None = None, on_round=None) -> tuple[DataFrame, RankState]:
-    """Run rounds 1..iterations, saving each; returns (final ranks, state).
+    """Run rounds 1..iterations, saving each; returns (final named ranks, state).
 
     With ``resume`` the run continues after the last completely saved round
-    of ``state``, never applying a round twice. ``stop_after`` ends this run
-    after that round (a time-boxed run to be resumed later). ``on_round`` is
-    called with (round, seconds) after each round is saved.
+    of ``state``, never applying a round twice. Resuming needs the same
+    prepared graph (the same dictionary of vertex ids). ``stop_after`` ends
+    this run after that round (a time-boxed run to be resumed later).
+    ``on_round`` is called with (round, seconds) after each round is saved.
     """
-    import time
-
     spark = graph.edges.sparkSession
     state = state or RankState(spark, default_state_path(spark))
-    state.schema = T.StructType(graph.vertices.schema.fields + [T.StructField("rank", T.DoubleType())])
     start = state.last_round(iterations) if resume else None
     if start is None:
-        ranks = state.save(graph.vertices.select(
-            *graph.keys, "node", "nsplit", F.lit(1.0).alias("rank")), 0)
+        ranks = state.save(graph.vertices.select("vid", "nsplit", F.lit(1.0).alias("rank")), 0)
         start = 0
     else:
         ranks = state.load(start)
@@ -241,7 +282,7 @@ def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: floa
         ranks = state.save(rank_round(graph, ranks, damping), k)
         if on_round is not None:
             on_round(k, time.perf_counter() - t0)
-    return ranks.select(*graph.keys, "node", "rank"), state
+    return graph.named(ranks), state
 
 
 def pagerank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING,
@@ -250,26 +291,24 @@ def pagerank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     """(keys..., node, rank) after ``iterations`` rounds over distinct edges.
 
     ``keys`` rank several independent graphs at once (for example one per
-    shard): the keys are part of every join and grouping key, so all graphs
-    advance together in the same jobs.
+    shard); all graphs advance together in the same jobs.
     """
     spark = edges.sparkSession
-    graph = prepare_graph(edges, keys, strategy)
     state = RankState(spark, state_path) if state_path else None
+    graph = prepare_graph(edges, keys, strategy, ids_path=state.ids_path if state else None)
     final, _ = run_rounds(graph, iterations, damping, state=state, resume=resume)
     graph.release()
     return final
 
 
-def rank_mass_by_iteration(state: RankState, iterations: int,
-                           keys: Sequence[str] = ()) -> DataFrame:
+def rank_mass_by_iteration(state: RankState, iterations: int) -> DataFrame:
     """Per round 0..iterations: total rank, largest rank, largest change.
 
     All saved rounds are read once; each vertex's previous rank comes from a
     window over its own rounds (about ``iterations`` rows per vertex).
     """
     rounds = state.all_rounds(iterations)
-    w = Window.partitionBy(*keys, "node").orderBy("round")
+    w = Window.partitionBy("vid").orderBy("round")
     change = F.abs(F.col("rank") - F.lag("rank").over(w))
     per = rounds.select("round", "rank", change.alias("chg"))
     return (per.groupBy("round")

@@ -68,7 +68,8 @@ def test_split_hot_sources_changes_nothing(spark):
     e = edges_df(spark, pairs)
     plain = ranks(R.pagerank(e, 5, strategy="broadcast"))
     graph = R.prepare_graph(e, strategy="copartitioned", split_edges=7)
-    assert graph.vertices.where("node = 'hub'").first()["nsplit"] == 9
+    hub = graph.ids.where("node = 'hub'").join(graph.vertices, "vid").first()
+    assert hub["nsplit"] == 9
     split, _ = R.run_rounds(graph, 5)
     got = ranks(split)
     graph.release()
@@ -98,9 +99,12 @@ def test_no_dangling_keeps_total(spark):
 def test_resume_after_stop(spark, scratch):
     e = G.distinct_edges(edges_df(spark, SIX))
     state = R.RankState(spark, f"{scratch}/state")
-    graph = R.prepare_graph(e)
-    R.run_rounds(graph, 10, state=state, stop_after=4)
+    first = R.prepare_graph(e, ids_path=state.ids_path)
+    R.run_rounds(first, 10, state=state, stop_after=4)
+    first.release()
     assert state.last_round(10) == 4
+    # a restart prepares the graph again; the saved id dictionary is reused
+    graph = R.prepare_graph(e.repartition(3), strategy="copartitioned", ids_path=state.ids_path)
     seen = []
     final, _ = R.run_rounds(graph, 10, state=state, resume=True, on_round=lambda k, s: seen.append(k))
     assert seen == [5, 6, 7, 8, 9, 10]

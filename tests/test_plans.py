@@ -47,7 +47,7 @@ def test_copartitioned_round_does_not_shuffle_edges(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         graph = R.prepare_graph(edges_df(spark, pairs), strategy="copartitioned")
-        ranks = graph.vertices.select("node", "nsplit", F.lit(1.0).alias("rank"))
+        ranks = graph.vertices.select("vid", "nsplit", F.lit(1.0).alias("rank"))
         tree = top_tree(R.rank_round(graph, ranks))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
