@@ -7,6 +7,8 @@ task before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,24 +58,32 @@ def graph_stats(edges: DataFrame) -> DataFrame:
         F.count_if(F.col("out_degree") > 0).alias("nodes_with_outlinks"))
 
 
-def graph_profile(edges: DataFrame) -> DataFrame:
-    """One row: sizes, dangling and unlinked pages, self-loops, largest degrees."""
-    ends = edges.select(F.explode(F.array(
+def graph_profile(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sizes, dangling and unlinked pages, self-loops and largest degrees.
+
+    One row, or one row per group of ``keys`` (for example per shard). Each
+    edge is emitted once per endpoint and summed per vertex (a partial
+    aggregate), then the vertex table is reduced per group.
+    """
+    keys = list(keys)
+    ends = edges.select(*keys, F.explode(F.array(
         F.struct(F.col("src").alias("node"), F.lit(0).alias("i"), F.lit(1).alias("o"),
                  (F.col("src") == F.col("dst")).cast("int").alias("s")),
         F.struct(F.col("dst").alias("node"), F.lit(1).alias("i"), F.lit(0).alias("o"),
                  F.lit(0).alias("s")),
-    )).alias("e")).select("e.*")
-    deg = ends.groupBy("node").agg(F.sum("i").alias("i"), F.sum("o").alias("o"),
-                                   F.sum("s").alias("s"))
-    return deg.agg(
+    )).alias("e")).select(*keys, "e.*")
+    deg = ends.groupBy(*keys, "node").agg(F.sum("i").alias("i"), F.sum("o").alias("o"),
+                                          F.sum("s").alias("s"))
+    stats = [
         F.coalesce(F.sum("o"), F.lit(0)).cast("long").alias("edges"),
         F.count(F.lit(1)).alias("vertices"),
         F.count_if(F.col("o") == 0).alias("no_out_links"),
         F.count_if(F.col("i") == 0).alias("no_in_links"),
         F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("self_loops"),
         F.max("i").cast("long").alias("max_in_degree"),
-        F.max("o").cast("long").alias("max_out_degree"))
+        F.max("o").cast("long").alias("max_out_degree"),
+    ]
+    return deg.groupBy(*keys).agg(*stats) if keys else deg.agg(*stats)
 
 
 def top_in_degree(edges: DataFrame, k: int = 100) -> DataFrame:

@@ -100,6 +100,34 @@ def classify_lines(spark: SparkSession, tables_dir: str,
     return labelled.select("file", "line_no", "kind")
 
 
+def dump_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump file: arrival facts and what its lines contribute.
+
+    One row per file of ``dump_files``: lang, codec, modified_at, then its
+    lines, link lines, comment and blank lines, lines a quarantine would
+    take, and distinct statement subjects (zeros for a file without lines).
+    Two per-file aggregates over the lines are joined to the small file
+    table.
+    """
+    from linkrank.operators import sampling as S
+
+    lines = _lines(spark, tables_dir)
+    kinds = P.classify_lines(lines).groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == "link").alias("link_lines"),
+        F.count_if(F.col("kind") == "comment").alias("comment_lines"),
+        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
+        F.count_if(F.col("kind").isin(P.QUARANTINE_KINDS)).alias("quarantined_lines"))
+    subjects = S.statement_subjects(lines).groupBy("file").agg(
+        F.count_distinct("subject").alias("subjects"))
+    counts = ["lines", "link_lines", "comment_lines", "blank_lines", "quarantined_lines",
+              "subjects"]
+    return (tables.dump_files(spark, tables_dir).join(kinds, "file", "left")
+            .join(subjects, "file", "left")
+            .select("file", "lang", "codec", "modified_at",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]))
+
+
 def parser_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the two triple parsers treat differently."""
     return P.parser_disagreements(_lines(spark, tables_dir))

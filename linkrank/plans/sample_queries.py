@@ -137,6 +137,27 @@ def rank_each_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank(edges, keys=["shard"]).select("shard", "node", "rank")
 
 
+def shard_graph_profile(spark: SparkSession, tables_dir: str,
+                        shards: int = S.SHARDS) -> DataFrame:
+    """Per shard of the 10% sample: kept lines and the size profile of its link graph.
+
+    Shards are ranked as separate graphs; their sizes, dangling pages and
+    largest degrees show how unequal the parallel ranking work will be. Every
+    shard has a row, with zeros (and null largest degrees) when it is empty.
+    """
+    from linkrank.operators import graph as G
+
+    sharded = S.sample_and_shard(tables.dump_lines(spark, tables_dir))
+    lines = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = P.link_pairs(sharded.select("shard", "file", "line_no", "value"))
+    profile = G.graph_profile(pairs.select("shard", "src", "dst").distinct(), ["shard"])
+    every = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
+    counts = ["lines", "edges", "vertices", "no_out_links", "no_in_links", "self_loops"]
+    return (every.join(lines, "shard", "left").join(profile, "shard", "left")
+            .select("shard", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    "max_in_degree", "max_out_degree"))
+
+
 def main(argv: list[str] | None = None) -> None:
     from linkrank.session import build_session
 

@@ -8,7 +8,7 @@ line blocks.
 
 from __future__ import annotations
 
-from linkrank.plans.graph_sql import SEARCH, UNICODE_WS, LINK, pagerank_sql
+from linkrank.plans.graph_sql import CLASSIFY_LINES, LINK, SEARCH, UNICODE_WS, pagerank_sql
 
 
 def md5_mod(col: str, m: int) -> str:
@@ -82,3 +82,37 @@ SHARD_EDGES = (f"SELECT DISTINCT shard, src, dst FROM ("
 RANK_EACH_SHARD = pagerank_sql(SHARD_EDGES, keys=("shard",))
 SHARD_THEN_RANK = pagerank_sql(
     f"SELECT src, dst FROM ({SHARD_EDGES}) WHERE shard = 0")
+SHARD_GRAPH_PROFILE = f"""
+WITH e AS ({SHARD_EDGES}),
+ends AS (SELECT shard, src AS node, 0 AS i, 1 AS o, (src = dst)::INTEGER AS s FROM e
+         UNION ALL SELECT shard, dst, 1, 0, 0 FROM e),
+deg AS (SELECT shard, node, sum(i) AS i, sum(o) AS o, sum(s) AS s FROM ends GROUP BY shard, node),
+p AS (SELECT shard, sum(o) AS edges, count(*) AS vertices,
+             count(*) FILTER (WHERE o = 0) AS no_out_links,
+             count(*) FILTER (WHERE i = 0) AS no_in_links, sum(s) AS self_loops,
+             max(i)::BIGINT AS max_in_degree, max(o)::BIGINT AS max_out_degree
+      FROM deg GROUP BY shard),
+l AS (SELECT shard, count(*) AS lines FROM ({KEPT}) GROUP BY shard)
+SELECT r.shard::INTEGER AS shard, coalesce(lines, 0)::BIGINT AS lines,
+       coalesce(edges, 0)::BIGINT AS edges, coalesce(vertices, 0)::BIGINT AS vertices,
+       coalesce(no_out_links, 0)::BIGINT AS no_out_links,
+       coalesce(no_in_links, 0)::BIGINT AS no_in_links,
+       coalesce(self_loops, 0)::BIGINT AS self_loops, max_in_degree, max_out_degree
+FROM range(10) r(shard) LEFT JOIN l ON l.shard = r.shard LEFT JOIN p ON p.shard = r.shard
+"""
+DUMP_FILE_PROFILE = f"""
+WITH k AS ({CLASSIFY_LINES}),
+per AS (SELECT file, count(*) AS lines, count(*) FILTER (WHERE kind = 'link') AS link_lines,
+               count(*) FILTER (WHERE kind = 'comment') AS comment_lines,
+               count(*) FILTER (WHERE kind = 'blank') AS blank_lines,
+               count(*) FILTER (WHERE kind NOT IN ('link', 'comment', 'blank')) AS quarantined_lines
+        FROM k GROUP BY file),
+subj AS (SELECT file, count(DISTINCT subject) AS subjects FROM ({SUBJECTS}) GROUP BY file)
+SELECT f.file, f.lang, f.codec, f.modified_at,
+       coalesce(lines, 0)::BIGINT AS lines, coalesce(link_lines, 0)::BIGINT AS link_lines,
+       coalesce(comment_lines, 0)::BIGINT AS comment_lines,
+       coalesce(blank_lines, 0)::BIGINT AS blank_lines,
+       coalesce(quarantined_lines, 0)::BIGINT AS quarantined_lines,
+       coalesce(subjects, 0)::BIGINT AS subjects
+FROM dump_files f LEFT JOIN per USING (file) LEFT JOIN subj USING (file)
+"""
