@@ -34,13 +34,3 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-test-")
-
-
-def lines_df(spark, values, file="f.ttl"):
-    """A line table (file, line_no, value) from a list of strings."""
-    return spark.createDataFrame([(file, i + 1, v) for i, v in enumerate(values)],
-                                 "file string, line_no bigint, value string")
-
-
-def edges_df(spark, pairs):
-    return spark.createDataFrame(pairs, "src string, dst string")

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edges_df
+from frames import edges_df
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edges_df, lines_df
+from frames import edges_df, lines_df
 from linkrank.operators import ranking as R
 from linkrank.operators import sampling as S
 from linkrank.plans.rank_job import EmptyStageError, rank_links

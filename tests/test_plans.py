@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import edges_df
+from frames import edges_df
 from linkrank.operators import ranking as R
 from linkrank.plans import graph_queries as gq
 from linkrank.plans import report_queries as rq

@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from frames import lines_df
 from linkrank.functions.hashing import kept_buckets, md5_bucket
 from linkrank.operators import sampling as S
 

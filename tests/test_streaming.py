@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from frames import lines_df
 from linkrank.operators import graph as G
 from linkrank.operators import triples as P
 from linkrank.sources.tables import RUN_RECORDS

@@ -1,4 +1,4 @@
-from conftest import lines_df
+from frames import lines_df
 from linkrank.operators import triples as P
 
 NBSP = " "
