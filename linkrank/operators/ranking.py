@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.functions.stats import broadcast_if_small, with_global_position
+from linkrank.functions.stats import BROADCAST_ROW_LIMIT, with_global_position
 from linkrank.session import checkpoint_dir
 from linkrank.sources import fs
 
@@ -131,8 +131,11 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     e = edges.select(*keys, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     ids_saved = _vertex_ids(e, keys, ids_path)
     n_vertices = ids_saved.count()
+    # Both the dictionary and the degree table (one row per source) have at
+    # most n_vertices rows, a proven bound for the broadcast decisions below.
+    small = n_vertices <= BROADCAST_ROW_LIMIT
 
-    lookup = broadcast_if_small(ids_saved)
+    lookup = F.broadcast(ids_saved) if small else ids_saved
     src_ids = lookup.select(*keys, F.col("node").alias("src"), F.col("vid").alias("s"))
     dst_ids = lookup.select(*keys, F.col("node").alias("dst"), F.col("vid").alias("d"))
     flat = (e.join(src_ids, [*keys, "src"]).join(dst_ids, [*keys, "dst"])
@@ -151,7 +154,6 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
                 .select("vid", F.coalesce("nsplit", F.lit(0)).alias("nsplit"))
                 .repartition(n, "vid")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    vertices.count()
 
     if strategy == "auto":
         strategy = "broadcast" if n_vertices <= BROADCAST_VERTEX_LIMIT else "copartitioned"
@@ -161,7 +163,7 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
         raise ValueError(f"unknown strategy {strategy!r}")
 
     split = F.pmod(F.xxhash64("d"), F.col("nsplit")).cast("int")
-    laid = (flat.join(broadcast_if_small(deg), "s")
+    laid = (flat.join(F.broadcast(deg) if small else deg, "s")
             .select("s", "d", F.col("deg").cast("double").alias("deg"), split.alias("split")))
     if strategy == "copartitioned":
         laid = laid.repartition(n, "s", "split")

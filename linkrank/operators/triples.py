@@ -79,6 +79,25 @@ def link_pairs(lines: DataFrame, anchored: bool = False,
         parse_triples(lines, anchored=anchored), predicate)))
 
 
+def observed_link_pairs(lines: DataFrame, observation, anchored: bool = False,
+                        predicate: str = text.LINK_PREDICATE) -> DataFrame:
+    """``link_pairs`` that also fills ``observation`` with the ingest funnel.
+
+    The funnel counts (total_lines, parsed_lines, wikilink_lines) are
+    collected by the same scan that produces the pairs, when that scan first
+    runs, instead of by a second pass over the dump.
+    """
+    keys = _carried(lines)
+    parsed = text.with_triple(lines.select(*keys, "value"), anchored=anchored).observe(
+        observation,
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count("t").alias("parsed_lines"),
+        F.count_if(F.col("t.predicate") == F.lit(predicate)).alias("wikilink_lines"))
+    triples = parsed.where(F.col("t").isNotNull()).select(
+        *keys, "t.subject", "t.predicate", "t.object")
+    return drop_empty_endpoints(uri_local_name(filter_predicate(triples, predicate)))
+
+
 def ingest_funnel(lines: DataFrame, predicate: str = text.LINK_PREDICATE,
                   anchored: bool = False) -> DataFrame:
     """One row: lines read, lines with a triple match, matches with the link predicate.

@@ -15,7 +15,8 @@ import argparse
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
@@ -44,6 +45,21 @@ def pagerank_from_lines(lines: DataFrame, iterations: int = R.ITERATIONS,
     return R.pagerank(edges, iterations)
 
 
+def _funnel(observed: Observation, lines: DataFrame, anchored: bool, n_edges: int) -> dict:
+    """The ingest funnel, from the edge-building scan when it delivered its counts.
+
+    Adaptive execution drops observed counts when no row leaves the scan's
+    stage; then (no edge at all, so the job is about to stop) one explicit
+    aggregate counts the funnel to name the empty stage.
+    """
+    if n_edges > 0:
+        try:
+            return observed.get
+        except Py4JJavaError:
+            pass
+    return P.ingest_funnel(lines, anchored=anchored).first().asDict()
+
+
 @dataclass
 class RankRun:
     ranks: DataFrame
@@ -63,14 +79,17 @@ def rank_links(spark: SparkSession, input_path: str, output_path: str,
     t_start = time.perf_counter()
     lines = read_dump(spark, input_path)
 
-    funnel = P.ingest_funnel(lines, anchored=anchored).first()
+    # The funnel counts come from the scan that builds the edges.
+    observed = Observation("funnel")
+    edges = G.distinct_edges(P.observed_link_pairs(lines, observed, anchored=anchored))
+    graph = R.prepare_graph(edges, strategy=strategy)
+    funnel = _funnel(observed, lines, anchored, graph.n_edges)
     if funnel["parsed_lines"] == 0:
+        graph.release()
         raise EmptyStageError("parse")
     if funnel["wikilink_lines"] == 0:
+        graph.release()
         raise EmptyStageError("link predicate")
-
-    edges = G.distinct_edges(P.link_pairs(lines, anchored=anchored))
-    graph = R.prepare_graph(edges, strategy=strategy)
     if graph.n_edges == 0:
         graph.release()
         raise EmptyStageError("edges")
@@ -116,14 +135,15 @@ def rank_links(spark: SparkSession, input_path: str, output_path: str,
 def run_record(spark: SparkSession, lines: DataFrame, iterations: int = R.ITERATIONS) -> DataFrame:
     """Rank ``lines`` once and return its run record as a one-row DataFrame.
 
-    Counts come from one funnel aggregate and the prepared graph; times are
+    Counts come from the edge-building scan and the prepared graph; times are
     measured per round (each round ends with its saved ranks), rounded to 2
     decimals; the top 10 ranks are rounded to 6 decimals.
     """
     t_start = time.perf_counter()
-    funnel = P.ingest_funnel(lines).first()
-    edges = G.distinct_edges(P.link_pairs(lines))
+    observed = Observation("funnel")
+    edges = G.distinct_edges(P.observed_link_pairs(lines, observed))
     graph = R.prepare_graph(edges)
+    funnel = _funnel(observed, lines, False, graph.n_edges)
     with_out = graph.vertices.where(F.col("nsplit") > 0).count()
     times: list[float] = []
     ranks, _ = R.run_rounds(graph, iterations, on_round=lambda k, s: times.append(s))
