@@ -33,6 +33,7 @@ import math
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -48,6 +49,9 @@ DAMPING = 0.85
 ITERATIONS = 10
 # Vertices whose ranks may be broadcast to every task in the broadcast plan.
 BROADCAST_VERTEX_LIMIT = 250_000
+# Edges per partition of the laid-out graph; the partition count is capped by
+# the session's shuffle partitions and floored by its default parallelism.
+EDGES_PER_PARTITION = 2_000_000
 
 
 def base_rank(damping: float) -> float:
@@ -125,7 +129,6 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     """
     spark = edges.sparkSession
     keys = list(keys)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The edges feed the dictionary and the id lookups below; keep them
     # instead of re-deriving them (parsing the whole dump) several times.
     e = edges.select(*keys, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
@@ -144,6 +147,7 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
         StorageLevel.MEMORY_AND_DISK)
     n_edges = int(deg.agg(F.sum("deg")).first()[0] or 0)
     e.unpersist()
+    n = partitions or _partitions_for(spark, n_edges)
     if split_edges is None:
         split_edges = max(1, math.ceil(n_edges / n))
     nsplit = F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(split_edges))).cast("int")
@@ -154,6 +158,9 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
                 .select("vid", F.coalesce("nsplit", F.lit(0)).alias("nsplit"))
                 .repartition(n, "vid")
                 .persist(StorageLevel.MEMORY_AND_DISK))
+    # Materialised now, the cached table reports its partitioning by vertex id
+    # when rounds are planned, so the rounds join it without a shuffle.
+    vertices.count()
 
     if strategy == "auto":
         strategy = "broadcast" if n_vertices <= BROADCAST_VERTEX_LIMIT else "copartitioned"
@@ -174,6 +181,13 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     return PreparedGraph(keys, ids_saved, laid, vertices, n_edges, n_vertices, strategy, n)
 
 
+def _partitions_for(spark: SparkSession, n_edges: int) -> int:
+    """Partitions for the laid-out graph: enough for its size, no more than the session allows."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(cap, max(floor, math.ceil(n_edges / EDGES_PER_PARTITION))))
+
+
 def _vertex_ids(edges: DataFrame, keys: list[str], ids_path: str | None) -> DataFrame:
     """(keys..., node, vid) for every endpoint, materialised so ids never change."""
     spark = edges.sparkSession
@@ -258,6 +272,22 @@ def default_state_path(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/rank-state-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int):
+    """Plan shuffles inside the block with ``n`` partitions, then restore the setting.
+
+    A round's sum by target is then partitioned like the cached vertex table
+    it is joined with, so the vertices are never shuffled again.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
                state: RankState | None = None, resume: bool = False,
                stop_after: int | None = None, on_round=None) -> tuple[DataFrame, RankState]:
@@ -281,7 +311,8 @@ def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: floa
         if stop_after is not None and k > stop_after:
             break
         t0 = time.perf_counter()
-        ranks = state.save(rank_round(graph, ranks, damping), k)
+        with _shuffle_partitions(spark, graph.partitions):
+            ranks = state.save(rank_round(graph, ranks, damping), k)
         if on_round is not None:
             on_round(k, time.perf_counter() - t0)
     return graph.named(ranks), state

@@ -68,8 +68,12 @@ class RankRun:
 
 def rank_links(spark: SparkSession, input_path: str, output_path: str,
                iterations: int = R.ITERATIONS, anchored: bool = False,
-               single_files: bool | None = None, strategy: str = "auto") -> RankRun:
-    """Run the ranking job and write ``ranks``, ``top100`` and ``metadata.json``.
+               single_files: bool | None = None, strategy: str = "auto",
+               run_name: str = "metadata") -> RankRun:
+    """Run the ranking job and write ``ranks``, ``top100`` and ``<run_name>.json``.
+
+    ``run_name`` names the run record, so reports can group runs by name
+    (for example ``runmeta_4_df2``: configuration ``runmeta_4_df``, run 2).
 
     Raises :class:`EmptyStageError` naming the stage when no line parses, no
     triple carries the link predicate, or no edge remains. Outputs replace
@@ -126,7 +130,7 @@ def rank_links(spark: SparkSession, input_path: str, output_path: str,
     else:
         record["parsed_lines"] = funnel["parsed_lines"]
         record["wikilink_lines"] = funnel["wikilink_lines"]
-    sinks.sink_run_metadata(spark, record, f"{base}/metadata.json")
+    sinks.sink_run_metadata(spark, record, f"{base}/{run_name}.json")
     graph.release()
     result = sinks.read_ranks_csv(spark, f"{base}/ranks")
     return RankRun(result, record)
@@ -236,9 +240,12 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--iterations", type=int, default=R.ITERATIONS)
     ap.add_argument("--anchored", action="store_true",
                     help="anchored parser, single-file CSVs, top 10 in the record")
+    ap.add_argument("--run-name", default="metadata",
+                    help="name of the run record written as OUTPUT/NAME.json")
     args = ap.parse_args(argv)
     spark = build_session("linkrank-rank")
-    run = rank_links(spark, args.input, args.output, args.iterations, anchored=args.anchored)
+    run = rank_links(spark, args.input, args.output, args.iterations, anchored=args.anchored,
+                     run_name=args.run_name)
     print(run.record)
 
 

@@ -10,6 +10,7 @@ Run them from the command line with::
 
     python -m linkrank.plans.report_queries runs TABLES OUT
     python -m linkrank.plans.report_queries ranks TABLES OUT
+    python -m linkrank.plans.report_queries runs RESULTS OUT --files
 """
 
 from __future__ import annotations
@@ -193,17 +194,23 @@ def rank_report_job(spark: SparkSession, tables_dir: str,
 
 def main(argv: list[str] | None = None) -> None:
     from linkrank.session import build_session
+    from linkrank.sources.results import read_ranking_cells, read_run_records
 
     ap = argparse.ArgumentParser(description="Summarise run records or ranking files.")
     ap.add_argument("report", choices=["runs", "ranks"])
-    ap.add_argument("tables_dir")
+    ap.add_argument("source", help="a tables folder, or with --files a folder of job outputs")
     ap.add_argument("output")
+    ap.add_argument("--files", action="store_true",
+                    help="read run-record JSON / ranking CSV files found under SOURCE")
     args = ap.parse_args(argv)
     spark = build_session("linkrank-report")
     if args.report == "runs":
-        summarise_runs_job(spark, args.tables_dir, args.output).show(truncate=False)
+        runs = read_run_records(spark, args.source) if args.files else _runs(spark, args.source)
+        summarise_runs(spark, runs, args.output).show(truncate=False)
     else:
-        rank_report_job(spark, args.tables_dir, args.output).show(truncate=False)
+        cells = (read_ranking_cells(spark, args.source) if args.files
+                 else tables.ranking_lines(spark, args.source))
+        report_rankings(spark, cells, args.output).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -124,3 +124,31 @@ def test_summary_report_files(spark, scratch):
     html = open(glob.glob(f"{scratch}/report/summary_html/part-*.txt")[0]).read()
     assert html.startswith("<table") and html.rstrip().endswith("</table>")
     assert html.count("<tr><td>") == 3 and "run&lt;0&gt;" in html
+
+
+def test_read_results_folder(spark, scratch):
+    from linkrank.operators import rankings as K
+    from linkrank.sources.results import read_ranking_cells, read_run_records
+    record = {"input_path": "in", "output_path": "out/cluster_1", "num_iterations": 2,
+              "num_nodes": 3, "num_links": 4, "total_lines": 5, "total_time_seconds": 1.25,
+              "avg_iteration_time_seconds": 0.5, "iteration_times": [0.4, 0.6],
+              "top_10": [("a,b", 1.5)]}
+    sinks.sink_run_metadata(spark, record, f"{scratch}/res/c1/runmeta_2_df1")
+    os.makedirs(f"{scratch}/res/c1/junk")
+    open(f"{scratch}/res/c1/junk/broken.json", "w").write("{not json")
+    open(f"{scratch}/res/c1/junk/empty.json", "w").write("")
+    runs = read_run_records(spark, f"{scratch}/res").collect()
+    assert len(runs) == 1 and runs[0]["num_links"] == 4
+    assert runs[0]["source_file"].endswith("/c1/runmeta_2_df1")
+    assert runs[0]["top_10"][0]["node"] == "a,b" and runs[0]["written_at"] is not None
+
+    ranks = spark.createDataFrame([(n, 3.0 - i / 4) for i, n in enumerate(ODD_NAMES)], sinks.RANK_SCHEMA)
+    sinks.sink_ranks_csv(ranks, f"{scratch}/res/c1/ranks_2_df1", )
+    os.makedirs(f"{scratch}/res/c1/other")
+    open(f"{scratch}/res/c1/other/summary.csv", "w").write("Configuration,Runs\nx,3\n")
+    cells = read_ranking_cells(spark, f"{scratch}/res")
+    usable = K.scan_rank_csv(cells)
+    assert sorted((r["node"], r["rank"]) for r in usable.collect()) == sorted(
+        (r["node"], r["rank"]) for r in ranks.collect())
+    lines = sorted(r["line_no"] for r in cells.where(F.col("source_file").endswith("summary.csv")).collect())
+    assert lines == [1, 2]
