@@ -40,11 +40,20 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def _reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder, cutting its lineage."""
+    """Materialise ``df`` in the checkpoint folder, cutting its lineage.
+
+    The rows are cached first: writing a checkpoint runs its own job, which
+    would otherwise compute them a second time.
+    """
+    from pyspark import StorageLevel
+
     from linkrank.session import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.operators import triples as P
-from linkrank.sources import sinks
+from linkrank.sources import fs, sinks
 from linkrank.sources.text import read_dump
 
 
@@ -132,6 +132,8 @@ def rank_links(spark: SparkSession, input_path: str, output_path: str,
         record["wikilink_lines"] = funnel["wikilink_lines"]
     sinks.sink_run_metadata(spark, record, f"{base}/{run_name}.json")
     graph.release()
+    # Every output is written; the saved rounds were this run's own scratch.
+    fs.delete_own(spark, state.path)
     result = sinks.read_ranks_csv(spark, f"{base}/ranks")
     return RankRun(result, record)
 
@@ -150,10 +152,11 @@ def run_record(spark: SparkSession, lines: DataFrame, iterations: int = R.ITERAT
     funnel = _funnel(observed, lines, False, graph.n_edges)
     with_out = graph.vertices.where(F.col("nsplit") > 0).count()
     times: list[float] = []
-    ranks, _ = R.run_rounds(graph, iterations, on_round=lambda k, s: times.append(s))
+    ranks, state = R.run_rounds(graph, iterations, on_round=lambda k, s: times.append(s))
     top10 = R.top_k_ranks(ranks, 10).orderBy("position").collect()
     total = time.perf_counter() - t_start
     graph.release()
+    fs.delete_own(spark, state.path)
     row = (
         iterations, funnel["total_lines"], funnel["parsed_lines"], funnel["wikilink_lines"],
         graph.n_edges, graph.n_vertices, with_out, [round(t, 2) for t in times],
