@@ -119,9 +119,9 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     stay apart without carrying the keys through the rounds.
 
     ``strategy`` is ``copartitioned`` (edges partitioned once by source and
-    reused), ``broadcast`` (ranks broadcast to the edges; only allowed when
-    the vertex count is within ``BROADCAST_VERTEX_LIMIT``) or ``auto``, which
-    picks broadcast for small graphs and co-partitioning otherwise.
+    reused) or ``broadcast`` (ranks broadcast to the edges, which then never
+    move); ``auto`` and ``broadcast`` broadcast only when the counted vertices
+    are within ``BROADCAST_VERTEX_LIMIT`` and co-partition otherwise.
 
     With ``ids_path`` the dictionary is kept there; when a committed one is
     already there (a run being resumed) it is reused, so saved ranks keep
@@ -162,12 +162,11 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     # when rounds are planned, so the rounds join it without a shuffle.
     vertices.count()
 
-    if strategy == "auto":
-        strategy = "broadcast" if n_vertices <= BROADCAST_VERTEX_LIMIT else "copartitioned"
-    if strategy == "broadcast" and n_vertices > BROADCAST_VERTEX_LIMIT:
-        raise ValueError("too many vertices to broadcast their ranks")
-    if strategy not in ("broadcast", "copartitioned"):
+    if strategy not in ("auto", "broadcast", "copartitioned"):
         raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy != "copartitioned":
+        # Broadcasting needs a proven bound: beyond it, co-partition instead.
+        strategy = "broadcast" if n_vertices <= BROADCAST_VERTEX_LIMIT else "copartitioned"
 
     split = F.pmod(F.xxhash64("d"), F.col("nsplit")).cast("int")
     laid = (flat.join(F.broadcast(deg) if small else deg, "s")

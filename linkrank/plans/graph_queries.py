@@ -208,6 +208,20 @@ def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank(_edges(spark, tables_dir))
 
 
+def pagerank_copartitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks after 10 rounds with the graph partitioned once by source and reused."""
+    return R.pagerank(_edges(spark, tables_dir), strategy="copartitioned")
+
+
+def pagerank_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks after 10 rounds, broadcasting each round's ranks to the edges.
+
+    The vertex count is checked first; beyond the broadcast limit the graph
+    is co-partitioned instead, with the same result.
+    """
+    return R.pagerank(_edges(spark, tables_dir), strategy="broadcast")
+
+
 def resume_pagerank(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Ranks after 10 rounds, continuing a stopped run saved at ``state_path``.
 

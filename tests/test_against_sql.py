@@ -28,7 +28,8 @@ CASES = [
     (gq.graph_profile, g.GRAPH_PROFILE), (gq.top_in_degree, g.TOP_IN_DEGREE),
     (gq.init_ranks, g.INIT_RANKS), (gq.rank_contributions, g.RANK_CONTRIBUTIONS),
     (gq.sum_contributions, g.SUM_CONTRIBUTIONS), (gq.fill_missing_ranks, g.FILL_MISSING_RANKS),
-    (gq.pagerank, g.PAGERANK), (gq.sort_ranks, g.SORT_RANKS), (gq.top_k_ranks, g.TOP_K_RANKS),
+    (gq.pagerank, g.PAGERANK), (gq.pagerank_copartitioned, g.PAGERANK),
+    (gq.pagerank_broadcast, g.PAGERANK), (gq.sort_ranks, g.SORT_RANKS), (gq.top_k_ranks, g.TOP_K_RANKS),
     (gq.pagerank_from_triples, g.PAGERANK),
     (sq.statement_subjects, s.STATEMENT_SUBJECTS), (sq.hash_bucket, s.HASH_BUCKET),
     (sq.sample_by_subject, s.SAMPLE_BY_SUBJECT), (sq.sample_stats, s.SAMPLE_STATS),
