@@ -15,15 +15,13 @@ LINK_PREDICATE = "http://dbpedia.org/ontology/wikiPageWikiLink"
 # ASCII white space as the searching parser sees it: space, tab, LF, CR, FF, VT.
 ASCII_WS_CLASS = " \\t\\n\\r\\f\\x0B"
 
-# Unicode white space (the Unicode White_Space property), as the anchored
-# parser, the token parser and the sampler see it: the ASCII set plus NEL,
-# no-break space, Ogham space, the U+2000 to U+200A spaces, line and paragraph
+# Unicode white space: the Unicode White_Space property (the ASCII set plus
+# NEL, no-break space, Ogham space, U+2000 to U+200A, the line and paragraph
 # separators, narrow no-break space, medium mathematical space and the
-# ideographic space.
-UNICODE_WS_CLASS = (
-    "\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
-)
+# ideographic space), as the anchored parser, the token parser and the
+# sampler see it. Java's regular expressions name the property directly,
+# which is much faster than listing its characters in a class.
+UNICODE_WS_CLASS = "\\p{IsWhite_Space}"
 
 # One IRI term: '<', one or more characters other than '>', then '>'.
 TERM = "<([^>]+)>"
@@ -102,9 +100,19 @@ def starts_with_ws(value: Column) -> Column:
     return value.rlike(f"^[{UNICODE_WS_CLASS}]")
 
 
-def ws_tokens(value: Column) -> Column:
-    """Tokens of the line split at runs of Unicode white space."""
-    return F.regexp_extract_all(value, F.lit(f"[^{UNICODE_WS_CLASS}]+"), 0)
+# The first three white-space-delimited tokens of a line (leading white space
+# skipped); lines with fewer tokens do not match.
+FIRST_THREE_TOKENS = (f"^[{UNICODE_WS_CLASS}]*([^{UNICODE_WS_CLASS}]+)[{UNICODE_WS_CLASS}]+"
+                      f"([^{UNICODE_WS_CLASS}]+)[{UNICODE_WS_CLASS}]+([^{UNICODE_WS_CLASS}]+)")
+
+
+def token(value: Column, i: int) -> Column:
+    """Token ``i`` (1 to 3) of the line, or '' when the line has fewer than three.
+
+    The pattern is anchored and stops after the third token, so only the
+    start of a long line is read.
+    """
+    return F.regexp_extract(value, FIRST_THREE_TOKENS, i)
 
 
 def first_token(value: Column) -> Column:

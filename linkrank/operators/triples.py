@@ -46,11 +46,10 @@ def parse_token_edges(lines: DataFrame) -> DataFrame:
     The line is split at runs of Unicode white space; the predicate token is
     ignored and brackets or trailing characters stay attached.
     """
-    toks = text.ws_tokens(F.col("value"))
-    return (lines.select(*LINE_KEYS, toks.alias("tok"))
-            .where(F.size("tok") >= 3)
-            .select(*LINE_KEYS, F.get("tok", 0).alias("src"), F.get("tok", 2).alias("dst"))
-            .where(F.col("src").startswith("<") & F.col("dst").startswith("<")))
+    pairs = lines.select(*LINE_KEYS, text.token(F.col("value"), 1).alias("src"),
+                         text.token(F.col("value"), 3).alias("dst"))
+    # Tokens are never empty, so '' means fewer than three tokens.
+    return pairs.where(F.col("src").startswith("<") & F.col("dst").startswith("<"))
 
 
 def filter_predicate(triples: DataFrame, predicate: str = text.LINK_PREDICATE) -> DataFrame:

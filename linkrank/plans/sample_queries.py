@@ -60,12 +60,20 @@ def sample_rate_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_subject_shards(spark: SparkSession, tables_dir: str,
                         output_path: str | None = None) -> DataFrame:
-    """Write a 10% sample into 10 shard folders; return the written rows."""
+    """Write a 10% sample into 10 shard folders; return the written rows.
+
+    The kept rows are written once as Parquet beside the shard folders; the
+    text shards and the returned rows both read that copy, so subjects are
+    carried forward only once.
+    """
     from linkrank.session import scratch_path
 
-    sharded = S.sample_and_shard(tables.dump_lines(spark, tables_dir))
-    sinks.sink_subject_shards(sharded, output_path or scratch_path(spark, "shards"))
-    return sharded.select("shard", "file", "line_no", "value")
+    base = (output_path or scratch_path(spark, "shards")).rstrip("/")
+    S.sample_and_shard(tables.dump_lines(spark, tables_dir)).write.mode("overwrite").parquet(
+        f"{base}/kept")
+    kept = spark.read.parquet(f"{base}/kept")
+    sinks.sink_subject_shards(kept, f"{base}/shards")
+    return kept.select("shard", "file", "line_no", "value")
 
 
 @dataclass
