@@ -152,3 +152,20 @@ def test_read_results_folder(spark, scratch):
         (r["node"], r["rank"]) for r in ranks.collect())
     lines = sorted(r["line_no"] for r in cells.where(F.col("source_file").endswith("summary.csv")).collect())
     assert lines == [1, 2]
+
+
+def test_rank_job_on_text_files_equals_line_table(spark, scratch, data_dir):
+    from linkrank.sources.tables import dump_lines
+    lines = dump_lines(spark, f"{data_dir}/sf0.001")
+    os.makedirs(f"{scratch}/text")
+    for i, row in enumerate(lines.select("file").distinct().collect()):
+        vals = [r["value"] for r in lines.where(F.col("file") == row["file"]).orderBy("line_no").collect()]
+        opener = bz2.open if i % 2 else open
+        with opener(f"{scratch}/text/f{i}.ttl" + (".bz2" if i % 2 else ""), "wt", encoding="utf-8") as f:
+            f.write("\n".join(vals) + "\n")
+    from_text = rank_links(spark, f"{scratch}/text", f"{scratch}/out-text")
+    from_table = rank_links(spark, f"{data_dir}/sf0.001/dump_lines.parquet", f"{scratch}/out-table")
+    a = {r["node"]: r["rank"] for r in from_text.ranks.collect()}
+    b = {r["node"]: r["rank"] for r in from_table.ranks.collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
+    assert from_text.record["total_lines"] == from_table.record["total_lines"] == lines.count()
