@@ -129,3 +129,43 @@ def test_ranks_match_numpy(spark, seed, strategy):
     assert got.keys() == want.keys()
     for n in want:
         assert got[n] == pytest.approx(want[n], rel=1e-12, abs=1e-12)
+
+
+def ranking_cells(spark, values_by_file):
+    from linkrank.sources.tables import RANKING_LINES
+    rows = []
+    for name, values in values_by_file.items():
+        rows.append((name, 1, "node", "rank"))
+        rows.extend((name, i + 2, f"n{i}", repr(v)) for i, v in enumerate(values))
+    return spark.createDataFrame(rows, RANKING_LINES)
+
+
+def test_histogram_matches_numpy(spark):
+    from linkrank.operators import rankings as K
+    rng = np.random.default_rng(8)
+    files = {"o/c/ranks_a1.csv": rng.lognormal(size=300).tolist(),
+             "o/c/ranks_a2.csv": rng.lognormal(size=200).tolist(),
+             "o/c/ranks_b1.csv": rng.uniform(0, 5, size=257).tolist()}
+    hist = K.rank_histogram(K.scan_rank_csv(ranking_cells(spark, files))).collect()
+    for config, names in (("ranks_a", ["o/c/ranks_a1.csv", "o/c/ranks_a2.csv"]),
+                          ("ranks_b", ["o/c/ranks_b1.csv"])):
+        vals = np.array([float(repr_v) for n in names for repr_v in map(repr, files[n])])
+        counts, edges = np.histogram(vals, bins=50)
+        got = sorted((r["bin"], r["n"], r["lo"], r["hi"]) for r in hist if r["config"] == config)
+        assert [g[1] for g in got] == counts.tolist()
+        assert [g[2] for g in got] == pytest.approx(edges[:-1].tolist(), rel=1e-12)
+
+
+def test_box_figures_match_numpy(spark):
+    from linkrank.operators import rankings as K
+    rng = np.random.default_rng(9)
+    values = np.concatenate([rng.normal(10, 1, 400), [30.0, 31.0, -5.0]]).tolist()
+    box = K.rank_box_stats(K.scan_rank_csv(ranking_cells(spark, {"o/c/ranks_x1.csv": values}))).first()
+    v = np.array(values)
+    q1, med, q3 = np.percentile(v, [25, 50, 75])
+    lo_fence, hi_fence = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = v[(v >= lo_fence) & (v <= hi_fence)]
+    assert box["n"] == len(v) and box["mean"] == pytest.approx(v.mean(), rel=1e-12)
+    assert (box["q1"], box["median"], box["q3"]) == pytest.approx((q1, med, q3), rel=1e-12)
+    assert (box["whisker_lo"], box["whisker_hi"]) == (inside.min(), inside.max())
+    assert box["n_outliers"] == int(((v < inside.min()) | (v > inside.max())).sum())
