@@ -169,3 +169,35 @@ def test_box_figures_match_numpy(spark):
     assert (box["q1"], box["median"], box["q3"]) == pytest.approx((q1, med, q3), rel=1e-12)
     assert (box["whisker_lo"], box["whisker_hi"]) == (inside.min(), inside.max())
     assert box["n_outliers"] == int(((v < inside.min()) | (v > inside.max())).sum())
+
+
+def test_rank_mass_matches_numpy_trace(spark):
+    rng = random.Random(4)
+    names = [f"p{i}" for i in range(40)]
+    pairs = sorted({(rng.choice(names), rng.choice(names[:25])) for _ in range(150)})
+    nodes = sorted({x for e in pairs for x in e})
+    idx = {n: i for i, n in enumerate(nodes)}
+    out = np.zeros(len(nodes))
+    for s, _ in pairs:
+        out[idx[s]] += 1
+    r = np.ones(len(nodes))
+    trace = [(r.sum(), r.max(), None)]
+    for _ in range(10):
+        acc = np.zeros(len(nodes))
+        for s, t in pairs:
+            acc[idx[t]] += r[idx[s]] / out[idx[s]]
+        new = 0.15 + 0.85 * acc
+        trace.append((new.sum(), new.max(), np.abs(new - r).max()))
+        r = new
+    graph = R.prepare_graph(edges_df(spark, pairs))
+    _, state = R.run_rounds(graph, 10)
+    graph.release()
+    got = {row["iteration"]: row for row in R.rank_mass_by_iteration(state, 10).collect()}
+    assert sorted(got) == list(range(11))
+    for k, (total, top, change) in enumerate(trace):
+        assert got[k]["total_rank"] == pytest.approx(total, rel=1e-12)
+        assert got[k]["max_rank"] == pytest.approx(top, rel=1e-12)
+        if change is None:
+            assert got[k]["max_change"] is None
+        else:
+            assert got[k]["max_change"] == pytest.approx(change, rel=1e-9, abs=1e-12)
