@@ -73,23 +73,12 @@ def fit(document: np.ndarray, sentence: np.ndarray, x: np.ndarray, labels: np.nd
     """Fit the sentence model so that the noisy-or of each document explains its label.
 
     ``document`` has the document of each sentence, ``sentence`` and ``x`` the
-    sentence and the bucket of each feature. A feature counts if at least three
-    documents have it and it stands out in toxic ones, and it never speaks for a
+    sentence and the bucket of each feature. A feature never speaks for a
     sentence being clean. Both labels weigh the same.
     """
     doc_of, s, y, n = document, sentence, labels.astype(np.float64), len(document)
     if not len(x) or not 0 < y.sum() < len(y):
         return Model(np.zeros(BUCKETS, np.float32), -8.0)  # nothing to learn from: all clean
-    pairs = np.unique(doc_of[s] * BUCKETS + x)
-    label, column = y[pairs // BUCKETS], pairs % BUCKETS
-    in_toxic = np.bincount(column, label, BUCKETS)
-    in_all = np.bincount(column, minlength=BUCKETS)
-    # Only what toxic documents have far more often than chance gives is evidence.
-    share = y.mean()
-    spread = np.sqrt(np.maximum(in_all * share * (1 - share), 1e-9))
-    useful = (in_all >= 3) & (in_toxic - in_all * share - 0.5 > 4 * spread)
-    keep = useful[x]
-    x, s = x[keep], s[keep]
     weights, bias = np.zeros(BUCKETS), -8.0
     squares, bias_square = np.full(BUCKETS, 1e-8), 1e-8
     cost = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
@@ -146,6 +135,38 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["label", "bag"])
 
 
+def _only(kept: np.ndarray):
+    """Leave only the features in ``kept``, so that little is left to fit."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bag = batch.column("bag")
+            inner = bag.flatten()
+            values = inner.flatten().to_numpy()
+            use = np.isin(values, kept)
+            before = np.concatenate([[0], np.cumsum(use)])
+            ends = before[inner.offsets.to_numpy() - inner.offsets[0].as_py()]
+            offsets = bag.offsets.to_numpy() - bag.offsets[0].as_py()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.ListArray.from_arrays(
+                    pa.array(offsets, pa.int32()), pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), pa.array(values[use])))], ["label", "bag"])
+    return run
+
+
+def evidence(bags: DataFrame) -> np.ndarray:
+    """Features that stand out in toxic documents: far more often than chance gives.
+
+    A feature needs three documents at least, and four standard deviations.
+    """
+    total = bags.agg(F.avg("label")).first()[0] or 0.0
+    counts = (bags.select("label", F.explode(F.array_distinct(F.flatten("bag"))).alias("feature"))
+              .groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")))
+    spread = F.sqrt(F.col("n") * (total * (1 - total)))
+    found = counts.where((F.col("n") >= 3)
+                         & (F.col("toxic") - F.col("n") * total - 0.5 > 4 * spread))
+    return np.array([r[0] for r in found.select("feature").collect()], np.int32)
+
+
 def _scores(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
@@ -164,14 +185,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sample = save(training_sample(labels, id_col, label_col, per_label), "sample")
     rows = (only_ids(texts(docs, id_col, text_col), sample.select("id"))
             .join(F.broadcast(sample), "id").select("label", "text"))
-    bags = save(rows.mapInArrow(_bags, "label int, bag array<array<int>>"), "bags").toArrow()
-    bag = bags["bag"].combine_chunks()
+    bags = save(rows.mapInArrow(_bags, "label int, bag array<array<int>>"), "bags")
+    found = evidence(bags)
+    few = bags.mapInArrow(_only(found), "label int, bag array<array<int>>").toArrow()
+    bag = few["bag"].combine_chunks()
     per_document = np.diff(bag.offsets.to_numpy())
     inner = bag.flatten()
     per_sentence = np.diff(inner.offsets.to_numpy())
     return fit(np.repeat(np.arange(len(per_document)), per_document),
                np.repeat(np.arange(len(per_sentence)), per_sentence),
-               inner.flatten().to_numpy(), bags["label"].to_numpy())
+               inner.flatten().to_numpy(), few["label"].to_numpy())
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
