@@ -67,9 +67,10 @@ def init_ranks(vertices: DataFrame, value: float = 1.0) -> DataFrame:
 def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """(src, dst, contrib): each source's rank divided by its out-degree, per edge."""
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_d"))
-    return (edges.join(deg, "src")
-            .join(ranks.withColumnRenamed("node", "src"), "src")
-            .select("src", "dst", (F.col("rank") / F.col("_d")).alias("contrib")))
+    # The share is found per source first, so the edges are joined only once.
+    shares = deg.join(ranks.withColumnRenamed("node", "src"), "src").select(
+        "src", (F.col("rank") / F.col("_d")).alias("contrib"))
+    return edges.join(shares, "src").select("src", "dst", "contrib")
 
 
 def sum_contributions(contribs: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -125,7 +126,8 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
 
     With ``ids_path`` the dictionary is kept there; when a committed one is
     already there (a run being resumed) it is reused, so saved ranks keep
-    their meaning.
+    their meaning. It belongs to one set of edges: other edges raise a
+    ``ValueError``.
     """
     spark = edges.sparkSession
     keys = list(keys)
@@ -143,15 +145,15 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     dst_ids = lookup.select(*keys, F.col("node").alias("dst"), F.col("vid").alias("d"))
     flat = (e.join(src_ids, [*keys, "src"]).join(dst_ids, [*keys, "dst"])
             .select("s", "d").persist(StorageLevel.MEMORY_AND_DISK))
-    deg = flat.groupBy("s").agg(F.count(F.lit(1)).alias("deg")).persist(
+    counted = flat.groupBy("s").agg(F.count(F.lit(1)).alias("deg")).persist(
         StorageLevel.MEMORY_AND_DISK)
-    n_edges = int(deg.agg(F.sum("deg")).first()[0] or 0)
+    n_edges = int(counted.agg(F.sum("deg")).first()[0] or 0)
     e.unpersist()
     n = partitions or _partitions_for(spark, n_edges)
     if split_edges is None:
         split_edges = max(1, math.ceil(n_edges / n))
     nsplit = F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(split_edges))).cast("int")
-    deg = deg.withColumn("nsplit", nsplit)
+    deg = counted.withColumn("nsplit", nsplit)
 
     vertices = (ids_saved.select("vid")
                 .join(deg.select(F.col("s").alias("vid"), "nsplit"), "vid", "left")
@@ -175,23 +177,29 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
         laid = laid.repartition(n, "s", "split")
     laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
     laid.count()
-    deg.unpersist()
+    counted.unpersist()
     flat.unpersist()
     return PreparedGraph(keys, ids_saved, laid, vertices, n_edges, n_vertices, strategy, n)
 
 
 def _partitions_for(spark: SparkSession, n_edges: int) -> int:
-    """Partitions for the laid-out graph: enough for its size, no more than the session allows."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = spark.sparkContext.defaultParallelism
-    return max(1, min(cap, max(floor, math.ceil(n_edges / EDGES_PER_PARTITION))))
+    """Partitions for the laid-out graph: they follow its edges, with at least one per core."""
+    floor = min(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, floor, math.ceil(n_edges / EDGES_PER_PARTITION))
 
 
 def _vertex_ids(edges: DataFrame, keys: list[str], ids_path: str | None) -> DataFrame:
     """(keys..., node, vid) for every endpoint, materialised so ids never change."""
     spark = edges.sparkSession
-    if ids_path and fs.committed(spark, ids_path):
-        return spark.read.parquet(ids_path)
+    if ids_path:
+        mark = edges.agg(F.count(F.lit(1)).alias("edges"),
+                         F.sum(F.xxhash64(*keys, "src", "dst").cast("decimal(38,0)")).alias("sum"))
+        if fs.committed(spark, ids_path):
+            if spark.read.parquet(f"{ids_path}_edges").first() != mark.first():
+                raise ValueError("the edges differ from those of the run to resume; start it anew")
+            return spark.read.parquet(ids_path)
+        mark.write.mode("overwrite").parquet(f"{ids_path}_edges")
     names = edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
     ids = names.withColumn("vid", F.monotonically_increasing_id())
     if ids_path:
@@ -231,11 +239,18 @@ RANK_STATE_SCHEMA = T.StructType([
 
 
 class RankState:
-    """Saved rounds of one ranking run, one folder ``<path>/round=<k>`` per round."""
+    """Saved rounds of one ranking run, one folder ``<path>/run-<n>/round=<k>`` per round.
+
+    A new run takes the next free number, so it never reads what an earlier
+    one left; with ``resume`` the latest run is continued.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, resume: bool = False):
         self.spark = spark
-        self.path = path.rstrip("/")
+        n = 0
+        while fs.exists(spark, f"{path.rstrip('/')}/run-{n}"):
+            n += 1
+        self.path = f"{path.rstrip('/')}/run-{max(n - 1, 0) if resume else n}"
 
     def round_path(self, k: int) -> str:
         return f"{self.path}/round={k}"
@@ -294,7 +309,7 @@ def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: floa
 
     With ``resume`` the run continues after the last completely saved round
     of ``state``, never applying a round twice. Resuming needs the same
-    prepared graph (the same dictionary of vertex ids). ``stop_after`` ends
+    dictionary of vertex ids; how hot sources are split may have changed. ``stop_after`` ends
     this run after that round (a time-boxed run to be resumed later).
     ``on_round`` is called with (round, seconds) after each round is saved.
     """
@@ -305,7 +320,8 @@ def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: floa
         ranks = state.save(graph.vertices.select("vid", "nsplit", F.lit(1.0).alias("rank")), 0)
         start = 0
     else:
-        ranks = state.load(start)
+        saved = state.load(start).select("vid", "rank")
+        ranks = graph.vertices.join(saved, "vid").select("vid", "nsplit", "rank")
     for k in range(start + 1, iterations + 1):
         if stop_after is not None and k > stop_after:
             break
@@ -326,10 +342,13 @@ def pagerank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     shard); all graphs advance together in the same jobs.
     """
     spark = edges.sparkSession
-    state = RankState(spark, state_path) if state_path else None
+    state = RankState(spark, state_path, resume) if state_path else None
     graph = prepare_graph(edges, keys, strategy, ids_path=state.ids_path if state else None)
-    final, _ = run_rounds(graph, iterations, damping, state=state, resume=resume)
+    final, used = run_rounds(graph, iterations, damping, state=state, resume=resume)
     graph.release()
+    if state is None:  # nobody can resume this run: only its last round is needed
+        for k in range(iterations):
+            fs.delete_own(spark, used.round_path(k))
     return final
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from linkrank.sources.tables import TOP_ENTRY
 
 RANK_SCHEMA = "node string, rank double"
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 RUN_RECORD_SCHEMA = T.StructType([
     T.StructField("num_iterations", T.LongType()),
@@ -67,12 +68,14 @@ def sink_ranks_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
 def sink_single_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
     """Write ranks as one CSV file with one header row, in rank order.
 
-    The sort runs in parallel; only the final write goes through one task,
-    which a single output file requires.
+    A single file is written by one task, which also sorts the rows, spilling
+    to disk where they don't fit; so their order never depends on how Spark
+    gathers partitions.
     """
     df = ranks.select("node", "rank")
-    df = df.orderBy(*_order()).limit(k) if k is not None else df.orderBy(*_order())
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if k is not None:
+        df = df.orderBy(*_order()).limit(k)
+    df.repartition(1).sortWithinPartitions(*_order()).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_ranks_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,8 @@ row per split), and adds each line's position inside its split.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,19 @@ from linkrank.sources.tables import DUMP_LINES
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file, line_no, value) for every line of the text files at ``path``.
 
-    ``file`` is the file name; ``line_no`` counts from 1 within each file.
+    ``file`` is the file's path below the folder that holds all files read, so
+    files of the same name in different folders stay apart; ``line_no`` counts
+    from 1 within each file. If the files are split differently while they are
+    read a second time, the query fails instead of losing lines.
     """
-    raw = spark.read.text(path).select(
+    source = spark.read.text(path)
+    folders = {f.rpartition("/")[0] for f in source.inputFiles()}
+    above = len(posixpath.commonpath(folders)) + 1 if len(folders) > 1 else None
+    folder = F.regexp_extract("_metadata.file_path", "^(.*/)[^/]*$", 1)
+    below = F.substring(folder, above + 1, 1 << 30) if above else F.lit("")
+    raw = source.select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file"),
+        F.concat(below, "_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         "value",
         F.monotonically_increasing_id().alias("_mid"),
@@ -38,9 +48,10 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (raw.join(broadcast_if_small(offsets), ["_path", "_block"])
+    known = F.coalesce("_offset", F.raise_error(F.lit("the text files were split differently")))
+    return (raw.join(broadcast_if_small(offsets), ["_path", "_block"], "left")
             .select("file",
-                    (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
+                    (known + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
                     "value"))
 
 

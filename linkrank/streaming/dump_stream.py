@@ -1,8 +1,10 @@
 """Streaming jobs over dump files as they arrive.
 
-Each arriving dump file lands in a folder as a Parquet file of its decoded
-lines ``(file, line_no, value)``. The jobs read the folder as a stream,
-oldest file first, and keep per-batch tables (see :mod:`batches`):
+Each dump file is landed as a Parquet dataset of its decoded lines ``(file,
+line_no, value)``, in as many parts as it needs, and then announced by a row
+``(file, path)`` in a manifest folder. The jobs read the manifest as a stream,
+oldest row first, take each announced file in whole, and keep per-batch tables
+(see :mod:`batches`):
 
 * ``ingest_edges``: add the new distinct link edges to an edge table.
 * ``count_predicates``: keep per-predicate line and subject counts current.
@@ -25,6 +27,8 @@ from linkrank.operators import triples as P
 from linkrank.sources.tables import DUMP_LINES
 from linkrank.streaming.batches import BatchTable, run_available
 
+MANIFEST = T.StructType([T.StructField("file", T.StringType()),
+                         T.StructField("path", T.StringType())])
 FILES = T.StructType([T.StructField("file", T.StringType())])
 EDGES = T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType())])
 PAIRS = T.StructType([T.StructField("predicate", T.StringType()),
@@ -36,17 +40,25 @@ KEPT = T.StructType(DUMP_LINES.fields + [T.StructField("subject", T.StringType()
                                          T.StructField("shard", T.IntegerType())])
 
 
-def _new_lines(batch: DataFrame, log: BatchTable, batch_id: int) -> DataFrame:
-    """The batch's lines of files not taken in by an earlier batch; logs their names."""
-    seen = log.before(batch_id)
-    lines = (batch.join(seen, "file", "left_anti")
-             .dropDuplicates(["file", "line_no"]))
-    log.write(lines.select("file").distinct(), batch_id)
-    return lines
+def announce(spark: SparkSession, manifest: str, file: str, path: str) -> None:
+    """Tell the streams that all parts of a dump file have landed under ``path``."""
+    spark.createDataFrame([(file, path)], MANIFEST).coalesce(1).write.mode("append").parquet(manifest)
 
 
-def ingest_edges(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
-    """Stream landed dump files into a table of distinct edges; return the table."""
+def _new_lines(batch: DataFrame, log: BatchTable, batch_id: int) -> DataFrame:
+    """All lines of the announced files not taken in by an earlier batch; logs their names."""
+    fresh = (batch.join(log.before(batch_id), "file", "left_anti")
+             .groupBy("file").agg(F.min("path").alias("path")))
+    paths = [r["path"] for r in fresh.collect()]  # one row per file of a micro-batch
+    log.write(fresh.select("file"), batch_id)
+    spark = batch.sparkSession
+    if not paths:
+        return spark.createDataFrame([], DUMP_LINES)
+    return spark.read.schema(DUMP_LINES).parquet(*paths).dropDuplicates(["file", "line_no"])
+
+
+def ingest_edges(spark: SparkSession, manifest: str, output: str, checkpoint: str) -> DataFrame:
+    """Stream announced dump files into a table of distinct edges; return the table."""
     out = output.rstrip("/")
     log = BatchTable(spark, f"{out}/files", FILES)
     edges = BatchTable(spark, f"{out}/edges", EDGES)
@@ -57,13 +69,13 @@ def ingest_edges(spark: SparkSession, landing: str, output: str, checkpoint: str
             edges.before(batch_id), ["src", "dst"], "left_anti")
         edges.write(fresh, batch_id)
 
-    run_available(spark, landing, DUMP_LINES, checkpoint, process)
+    run_available(spark, manifest, MANIFEST, checkpoint, process)
     return edges.read()
 
 
-def count_predicates(spark: SparkSession, landing: str, output: str,
+def count_predicates(spark: SparkSession, manifest: str, output: str,
                      checkpoint: str) -> DataFrame:
-    """Stream landed dump files into per-predicate counts; return the current counts.
+    """Stream announced dump files into per-predicate counts; return the current counts.
 
     Each batch stores its (predicate, subject) pairs not seen before and a
     small delta row per predicate; the counts are the sums of the deltas.
@@ -84,15 +96,15 @@ def count_predicates(spark: SparkSession, landing: str, output: str,
             F.sum("n").cast("long").alias("n_lines"),
             F.count_if(F.col("_seen").isNull()).cast("long").alias("n_subjects")), batch_id)
 
-    run_available(spark, landing, DUMP_LINES, checkpoint, process)
+    run_available(spark, manifest, MANIFEST, checkpoint, process)
     return deltas.read().groupBy("predicate").agg(
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.sum("n_subjects").cast("long").alias("n_subjects"))
 
 
-def shard_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
+def shard_stream(spark: SparkSession, manifest: str, output: str, checkpoint: str,
                  rate: float = S.SAMPLE_RATE, shards: int = S.SHARDS) -> DataFrame:
-    """Stream landed dump files into sampled, sharded lines; return all kept rows.
+    """Stream announced dump files into sampled, sharded lines; return all kept rows.
 
     Kept rows go to ``<output>/kept`` (Parquet) and their text to
     ``<output>/shards/shard=<i>/batch_id=<n>/``, in file and line order.
@@ -112,5 +124,5 @@ def shard_stream(spark: SparkSession, landing: str, output: str, checkpoint: str
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard", "batch_id").text(f"{out}/shards"))
 
-    run_available(spark, landing, DUMP_LINES, checkpoint, process)
+    run_available(spark, manifest, MANIFEST, checkpoint, process)
     return kept.read()

@@ -31,7 +31,9 @@ RUN_TABLE_COLUMNS = ["source_file", "config", "written_at", "output_path", "num_
 
 def record_key(df: DataFrame) -> F.Column:
     """A digest of every column of a record; equal rows get equal keys."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                    {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.sha2(row, 256)
 
 
 def ingest_runs(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
@@ -51,7 +53,7 @@ def ingest_runs(spark: SparkSession, landing: str, output: str, checkpoint: str)
     return runs.read().select(*RUN_TABLE_COLUMNS)
 
 
-def latest_version(spark: SparkSession, path: str, upto: int = 10_000) -> int | None:
+def latest_version(spark: SparkSession, path: str) -> int | None:
     """The newest committed version number of a run table, or None."""
     root = path.rstrip("/")
     if not fs.exists(spark, root):

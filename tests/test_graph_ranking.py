@@ -96,6 +96,28 @@ def test_no_dangling_keeps_total(spark):
     assert math.isclose(sum(got.values()), 3.0) and min(got.values()) >= 0.15
 
 
+def test_resume_with_other_partitions(spark, scratch):
+    hub = [("hub", f"p{i}") for i in range(40)] + [(f"p{i}", "hub") for i in range(0, 40, 3)]
+    e = G.distinct_edges(edges_df(spark, hub))
+    state = R.RankState(spark, f"{scratch}/state")
+    first = R.prepare_graph(e, strategy="copartitioned", partitions=1, ids_path=state.ids_path)
+    R.run_rounds(first, 10, state=state, stop_after=4)
+    later = R.prepare_graph(e, strategy="copartitioned", partitions=8, ids_path=state.ids_path)
+    final, _ = R.run_rounds(later, 10, state=state, resume=True)
+    assert ranks(final) == pytest.approx(ranks(R.pagerank(e, 10)), abs=1e-9)
+
+
+def test_a_new_run_ignores_old_state_and_a_changed_graph_is_refused(spark, scratch):
+    old, new = edges_df(spark, SIX), edges_df(spark, [("a", "b"), ("b", "c"), ("c", "new")])
+    R.pagerank(old, 10, state_path=f"{scratch}/s")
+    with pytest.raises(ValueError, match="edges differ"):
+        R.pagerank(new, 10, state_path=f"{scratch}/s", resume=True)
+    fresh = ranks(R.pagerank(new, 3, state_path=f"{scratch}/s"))
+    assert set(fresh) == {"a", "b", "c", "new"}
+    assert ranks(R.pagerank(new, 10, state_path=f"{scratch}/s", resume=True)) == pytest.approx(
+        ranks(R.pagerank(new, 10)), abs=1e-9)
+
+
 def test_resume_after_stop(spark, scratch):
     e = G.distinct_edges(edges_df(spark, SIX))
     state = R.RankState(spark, f"{scratch}/state")

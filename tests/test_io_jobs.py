@@ -2,6 +2,7 @@ import bz2
 import glob
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,24 @@ def test_rank_job_on_text_files_equals_line_table(spark, scratch, data_dir):
     b = {r["node"]: r["rank"] for r in from_table.ranks.collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
     assert from_text.record["total_lines"] == from_table.record["total_lines"] == lines.count()
+
+
+def test_page_names_keep_their_white_space(spark, scratch):
+    rows = [(" lead", 3.0), ("trail ", 2.0), (" ", 1.0)]
+    ranks = spark.createDataFrame(rows, "node string, rank double")
+    for write in (sinks.sink_ranks_csv, sinks.sink_single_csv):
+        write(ranks, f"{scratch}/{write.__name__}")
+        got = sinks.read_ranks_csv(spark, f"{scratch}/{write.__name__}").collect()
+        assert sorted(map(tuple, got)) == sorted(rows)
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, scratch):
+    for folder in ("x", "y"):
+        lines = spark.createDataFrame([(f"{folder}{i}",) for i in range(5)], "value string")
+        lines.coalesce(1).write.text(f"{scratch}/parts/{folder}")
+        os.makedirs(f"{scratch}/dump/{folder}")
+        [part] = glob.glob(f"{scratch}/parts/{folder}/part-*")
+        shutil.copyfile(part, f"{scratch}/dump/{folder}/l.ttl")
+    got = {(r["file"], r["line_no"]): r["value"]
+           for r in scan_text_lines(spark, f"{scratch}/dump/*").collect()}
+    assert got == {(f"{f}/l.ttl", i + 1): f"{f}{i}" for f in ("x", "y") for i in range(5)}

@@ -21,6 +21,13 @@ def land(spark, df, scratch, landing, name, mtime):
     os.utime(f"{landing}/{name}.parquet", (mtime, mtime))
 
 
+def land_dump(spark, df, scratch, name):
+    """Land a dump file in several parts and announce it."""
+    path = f"{scratch}/{name}-{len(os.listdir(scratch))}"
+    df.repartition(3).write.parquet(path)
+    dump_stream.announce(spark, f"{scratch}/manifest", df.first()["file"], path)
+
+
 def dump_files(spark):
     a = lines_df(spark, [f"<http://x/{i}> {LINK} <http://x/{i % 7}> ." for i in range(40)], "a.ttl")
     b = lines_df(spark, ["  <p> <o> ."] + [f"<http://x/{i}> {LINK} <http://x/h> ." for i in range(30)]
@@ -30,16 +37,15 @@ def dump_files(spark):
 
 
 def test_edge_stream_resumes_and_ignores_redelivery(spark, scratch):
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
+    landing = f"{scratch}/manifest"
     files = dump_files(spark)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    land(spark, files[0][1], scratch, landing, "a", 1000)
+    land_dump(spark, files[0][1], scratch, "a")
     first = dump_stream.ingest_edges(spark, landing, out, ckpt).count()
     assert first > 0
-    land(spark, files[1][1], scratch, landing, "b", 2000)
-    land(spark, files[0][1], scratch, landing, "a-again", 3000)   # the same file again
-    land(spark, files[2][1], scratch, landing, "c", 1500)         # late: older than b
+    land_dump(spark, files[1][1], scratch, "b")
+    land_dump(spark, files[0][1], scratch, "a")   # the same file again
+    land_dump(spark, files[2][1], scratch, "c")
     got = dump_stream.ingest_edges(spark, landing, out, ckpt)
     whole = files[0][1].union(files[1][1]).union(files[2][1])
     want = G.distinct_edges(P.link_pairs(whole))
@@ -48,13 +54,12 @@ def test_edge_stream_resumes_and_ignores_redelivery(spark, scratch):
 
 
 def test_predicate_and_shard_streams(spark, scratch):
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
+    landing = f"{scratch}/manifest"
     files = dump_files(spark)
-    for i, (name, df) in enumerate(files):
-        land(spark, df, scratch, landing, name, 1000 + i)
+    for name, df in files:
+        land_dump(spark, df, scratch, name)
     counts = dump_stream.count_predicates(spark, landing, f"{scratch}/pc", f"{scratch}/pck")
-    land(spark, files[1][1], scratch, landing, "b-again", 5000)
+    land_dump(spark, files[1][1], scratch, "b")
     counts = dump_stream.count_predicates(spark, landing, f"{scratch}/pc", f"{scratch}/pck")
     whole = files[0][1].union(files[1][1]).union(files[2][1])
     want = P.predicate_counts(P.parse_triples(whole))
@@ -64,6 +69,14 @@ def test_predicate_and_shard_streams(spark, scratch):
     assert kept.groupBy("subject").agg(F.count_distinct("shard").alias("k")).where("k > 1").count() == 0
 
 
+def test_records_half_a_millisecond_apart_are_two_runs(spark):
+    base = {f.name: None for f in RUN_RECORDS.fields}
+    t = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([{**base, "written_at": t + dt.timedelta(microseconds=m)}
+                                for m in (0, 500, 500)], RUN_RECORDS)
+    assert df.select(run_stream.record_key(df)).distinct().count() == 2
+
+
 def test_run_stream_and_merge(spark, scratch):
     base = {f.name: None for f in RUN_RECORDS.fields}
     t = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
