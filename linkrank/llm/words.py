@@ -113,7 +113,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(made)])
     n = len(found.hashes)
     rolled = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         rolled[: n - k] += found.hashes[k:] * _SLOT[k]
     at = np.arange(first[-1]) + np.repeat(found.first[:-1] - first[:-1], made)
     out = mix(rolled[at])
