@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import texts
+from linkrank.llm.common import save, texts
 
 # Identifier of each known sentence, and the pattern of its normalised form.
 SENTENCES = {
@@ -141,6 +141,6 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     One row per notice; documents without one, null and empty texts give none.
     Repeated rows are scanned each on their own.
     """
-    return (texts(docs, id_col, text_col)
-            .mapInArrow(_scan, "id long, licence string, begin int, end int")
+    return (save(texts(docs, id_col, text_col).mapInArrow(
+        _scan, "id long, licence string, begin int, end int"), "notices")
             .withColumnRenamed("id", id_col))

@@ -37,7 +37,7 @@ PERCENT = 75
 BANDS = 40
 ROWS = 5
 # Shingles that one task compares at once within a key; larger keys are split in blocks.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 
 _U32 = np.uint32
 

@@ -222,8 +222,8 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     if found.limit(BROADCAST_PLACES + 1).count() <= BROADCAST_PLACES:
         by_site = F.broadcast(by_site)
     site = F.lower(F.regexp_extract("url", "(?i)" + _HOST.pattern, 1))
-    texts = (rows.join(by_site, site == F.col("site"), "left").select("id", "url", "html", "places")
+    texts = save(rows.join(by_site, site == F.col("site"), "left").select("id", "url", "html", "places")
              .mapInArrow(_extract, f"id {rows.schema['id'].dataType.simpleString()}, "
-                         "url string, text string"))
+                         "url string, text string"), "texts")
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                         F.char_length("text").cast("long").alias("n_chars"))

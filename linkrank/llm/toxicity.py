@@ -30,6 +30,8 @@ THRESHOLD = 0.7
 BUCKETS = 1 << 18
 PREFIXES = (3, 4, 5, 6)
 STEPS = 300
+# Words whose features a worker remembers.
+REMEMBERED_WORDS = 100_000
 
 _SENTENCE_END = re.compile(r"[.!?。！？]+\s+|\n+")
 _BLAMED = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
@@ -61,7 +63,7 @@ def sentence_features(text: str, known: dict[str, list[int]]) -> list[list[int]]
         own: set[int] = set()
         for word in _WORD.findall(text[a:b].lower()):
             if word not in known:
-                if len(known) > 300_000:
+                if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 known[word] = features(word)
             own.update(known[word])
@@ -105,7 +107,7 @@ class Scorer:
         self.live = set(np.flatnonzero(model.weights).tolist())
 
     def _features(self, word: str) -> tuple[int, ...]:
-        if len(self.known) > 300_000:
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         found = self.known[word] = tuple(f for f in features(word) if f in self.live)
         return found
@@ -210,9 +212,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     document counts as clean. An empty table gives no rows.
     """
     model = train(docs, labels, id_col, text_col, label_col, per_label)
-    return (texts(docs, id_col, text_col)
-            .mapInArrow(_scores(model), "id long, score double, "
-                        "sentences array<struct<begin: int, end: int, score: double>>")
+    scored = save(texts(docs, id_col, text_col).mapInArrow(
+        _scores(model), "id long, score double, "
+                        "sentences array<struct<begin: int, end: int, score: double>>"), "scores")
+    return (scored
             .select(F.col("id").alias(id_col), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted"), "sentences"))
 
@@ -229,7 +232,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, text_col: str = "text",
                      for t in batch.column(text_col).to_pylist()]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return save(docs.mapInArrow(run, docs.schema), "clean")
 
 
 def training_sample(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken together until they hold this many bytes; a longer text is taken alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _U64 = np.uint64
 _rng = np.random.default_rng(20240607)
