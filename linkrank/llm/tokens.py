@@ -5,7 +5,9 @@ faster. For other files a column of texts is cut before every space, each
 distinct piece is encoded once, and the ids are put together with NumPy. This
 gives the ids of the whole text for tokenizers that never join characters
 across a single space between two words. Where white space stands on both
-sides of a space the cut could matter, and the text is encoded as it is.
+sides of a space the cut could matter, and the text is encoded as it is. If the
+tokenizer drops white space and case and parts letters from punctuation, texts
+are cut there too, so that few distinct pieces remain.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct pieces that a worker remembers before it starts anew (about 150 MB).
-REMEMBERED = 500_000
+# Distinct pieces that a worker remembers before it starts anew (about 300 MB).
+REMEMBERED = 1_000_000
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each Spark task has one core
 
@@ -36,6 +38,22 @@ _BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _BLANK = "[\\s\x0b\x1c-\x1f\x85\\p{Z}]"
 # A space between two white-space characters; a cut there could change the ids.
 _NEAR_BLANKS = f"{_BLANK} {_BLANK}"
+# How lower-case word tokenizers split a text; what no part matches (white space) is dropped.
+_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Punctuation at the end of a word.
+_WORD_END = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)(\x00|$)"
+
+
+def _word_ids(path: str) -> bool:
+    """Whether a file's ids depend on the lower-case words and the punctuation alone."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    steps = (spec["normalizer"] or {}).get("normalizers") or []
+    first = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+    return ([s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
+            and steps[1]["pattern"] == {"Regex": r"\s+"} and steps[1]["content"] == " "
+            and first.get("pattern") == {"Regex": _WORD_SPLIT}
+            and first["behavior"] == "Removed" and first["invert"])
 
 
 def _ranked(path: str):
@@ -74,6 +92,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.ranked = _ranked(path)
+        self.by_word = _word_ids(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -101,6 +120,21 @@ class Encoder:
         self.used += len(ids)
         self.known.update(zip(pieces, range(at, at + len(size)), strict=True))
 
+    def _cut(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Pieces of the texts that can be encoded one by one, and where each text's begin."""
+        if self.by_word:
+            marked = pc.replace_substring(column, " ", "\x00")
+            marked = pc.replace_substring(marked, "\n", "\x00")
+            marked = pc.replace_substring_regex(marked, _WORD_END, "\\1\x00\\2\\3")
+            cut = pc.split_pattern(marked, "\x00")
+            pieces = cut.flatten()
+            return (pc.if_else(pc.string_is_ascii(pieces), pc.ascii_lower(pieces), pieces),
+                    cut.offsets)
+        whole = pc.match_substring_regex(column, _NEAR_BLANKS)
+        marked = pc.if_else(whole, column, pc.replace_substring(column, " ", "\x00 "))
+        cut = pc.split_pattern(marked, "\x00")
+        return cut.flatten(), cut.offsets
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts, and where each text's ids begin (nulls are empty)."""
         column = column.fill_null("").cast(pa.large_string())
@@ -111,10 +145,8 @@ class Encoder:
         if pc.any(pc.match_substring(column, "\x00")).as_py():  # the mark itself is in use
             ids, size = self._ids(column.to_pylist())
             return ids, np.concatenate([[0], np.cumsum(size)])
-        whole = pc.match_substring_regex(column, _NEAR_BLANKS)
-        marked = pc.if_else(whole, column, pc.replace_substring(column, " ", "\x00 "))
-        cut = pc.split_pattern(marked, "\x00")
-        coded = cut.flatten().dictionary_encode()
+        cut, offsets = self._cut(column)
+        coded = cut.dictionary_encode()
         pieces = np.asarray(coded.dictionary).tolist()
         if len(self.known) + len(pieces) > REMEMBERED or self.used > 16 * REMEMBERED:
             self._forget()
@@ -128,7 +160,7 @@ class Encoder:
         size = self.ends[use + 1] - begin
         before = np.concatenate([[0], np.cumsum(size)])
         flat = self.ids[np.arange(before[-1]) + np.repeat(begin - before[:-1], size)]
-        return flat, before[cut.offsets.to_numpy()]
+        return flat, before[offsets.to_numpy()]
 
 
 @lru_cache(maxsize=2)
