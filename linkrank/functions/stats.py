@@ -5,10 +5,10 @@
   data into one task: range-partition, sort each partition, then add each
   partition's offset from a table of per-partition counts (one row per
   partition, so its size is bounded by the partition count).
-* ``exact_quantiles`` finds linearly interpolated percentiles per group by
-  looking up the two neighbouring order statistics in the globally numbered
-  rows, so a group is never gathered into one task, however large it is.
-  Inputs that a count proves small use Spark's exact ``percentile`` instead.
+* ``exact_quantiles`` finds linearly interpolated percentiles per group. Equal
+  values are counted first, then running counts over the distinct values give
+  the order statistics, so neither a large group nor a very common value is
+  gathered into one task.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 # Rows of a side that may be broadcast after it has been counted.
 BROADCAST_ROW_LIMIT = 500_000
-# Values that the built-in exact ``percentile`` may hold in memory, checked by
-# counting the whole input first; larger inputs use order statistics.
-IN_MEMORY_PERCENTILE_LIMIT = 1_000_000
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -39,7 +36,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
-def _reliable(df: DataFrame) -> DataFrame:
+def reliable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder, cutting its lineage.
 
     The rows are cached first: writing a checkpoint runs its own job, which
@@ -68,7 +65,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     ordered = (df.repartitionByRange(n, *order)
                .sortWithinPartitions(*order)
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = _reliable(ordered)
+    ordered = reliable(ordered)
     part = F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part")
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -84,6 +81,57 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
             .drop("_part", "_offset", "_mid"))
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, value, copies): how often each non-null value stands in each group.
+
+    Copies are added up in each task before the shuffle, so a value that most
+    rows hold costs one row per task.
+    """
+    return (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``before``, the smaller values of the group, and ``total``, all its values.
+
+    ``counts`` comes from :func:`value_counts`. It is range-partitioned and
+    saved; running counts are taken within partitions and shifted by those of
+    the partitions before.
+    """
+    keys = list(keys)
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
+    dealt = reliable(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = (Window.unboundedPreceding, -1)
+    parts = dealt.groupBy(*keys, "_part").agg(F.sum("copies").alias("_n")).select(
+        F.struct(*keys).alias("_group"), F.col("_part").alias("_p"),
+        F.coalesce(F.sum("_n").over(group.orderBy("_part").rowsBetween(*earlier)), F.lit(0))
+        .alias("_shift"),
+        F.sum("_n").over(group).alias("total"))
+    within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(*earlier)
+    # Structs with null fields are equal, so groups with a null key are found too.
+    return (dealt.withColumn("_own", F.coalesce(F.sum("copies").over(within), F.lit(0)))
+            .join(parts, (F.struct(*keys) == F.col("_group")) & (F.col("_part") == F.col("_p")))
+            .select(*keys, value, "copies", (F.col("_own") + F.col("_shift")).alias("before"),
+                    "total"))
+
+
+def quantiles_of_places(places: DataFrame, keys: Sequence[str], value: str,
+                        probs: dict[str, float]) -> DataFrame:
+    """Percentiles per group from the rows of :func:`with_places`; see :func:`exact_quantiles`."""
+    def value_at(place: Column) -> Column:
+        here = (F.col("before") <= place) & (place < F.col("before") + F.col("copies"))
+        return F.max(F.when(here, F.col(value)))
+
+    at = {name: (F.col("total") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    found = places.groupBy(*keys, "total").agg(
+        *[value_at(F.floor(h)).alias(f"_lo_{name}") for name, h in at.items()],
+        *[value_at(F.ceil(h)).alias(f"_hi_{name}") for name, h in at.items()])
+    return found.select(*keys, F.col("total").alias("n"), *[
+        (F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (h - F.floor(h)))
+        .alias(name) for name, h in at.items()])
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Linearly interpolated percentiles of ``value`` per group of ``keys``.
@@ -93,40 +141,5 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     ignored. Returns one row per group: keys, n, then one column per entry of
     ``probs`` (output name to fraction).
     """
-    keys = list(keys)
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if vals.limit(IN_MEMORY_PERCENTILE_LIMIT + 1).count() <= IN_MEMORY_PERCENTILE_LIMIT:
-        # The whole input is proven small, so no group can outgrow memory.
-        names = list(probs)
-        agg = vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile("_v", F.array(*[F.lit(float(probs[k])) for k in names])).alias("_q"))
-        return agg.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-    numbered = with_global_position(vals, [F.col(k).asc_nulls_first() for k in keys]
-                                    + [F.col("_v").asc()], "_pos")
-    sizes = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                        F.min("_pos").alias("_first"))
-    targets = []
-    for out, p in probs.items():
-        h = (F.col("n") - 1) * F.lit(float(p))
-        targets.append(F.struct(
-            F.lit(out).alias("_q"),
-            (F.col("_first") + F.floor(h)).cast("long").alias("_lo"),
-            (F.col("_first") + F.ceil(h)).cast("long").alias("_hi"),
-            (h - F.floor(h)).alias("_frac"),
-        ))
-    wanted = sizes.select(*keys, "n", F.explode(F.array(*targets)).alias("_t")).select(
-        *keys, "n", "_t.*")
-    # Each group asks for two rows per percentile: bounded by groups x probs.
-    picks = wanted.select(F.col("_lo").alias("_pos")).union(
-        wanted.select(F.col("_hi").alias("_pos"))).distinct()
-    picked = numbered.join(broadcast_if_small(picks), "_pos").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    solved = (wanted.join(lo, "_lo").join(hi, "_hi")
-              .select(*keys, "n", "_q",
-                      (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-                      .alias("_qv")))
-    null_safe = [F.col(k) for k in keys]
-    out = solved.groupBy(*null_safe, "n").pivot("_q", list(probs)).agg(F.first("_qv"))
-    return out
+    return quantiles_of_places(with_places(value_counts(df, keys, value), keys, value),
+                               keys, value, probs)

@@ -130,10 +130,15 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def run_group(path: Column) -> Column:
+# The part of a run file's stem that numbers the repeats of one configuration.
+REPEAT_NUMBER = "[0-9]$"
+
+
+def run_group(path: Column, repeat: str = REPEAT_NUMBER) -> Column:
     """Configuration of a run file: its stem without one trailing ASCII digit.
 
-    The stem is the file name without its last '.' and what follows.
+    The stem is the file name without its last '.' and what follows. Another
+    pattern for the part to leave out can be given as ``repeat``.
     """
     stem = F.regexp_replace(file_name(path), "\\.[^.]*$", "")
-    return F.regexp_replace(stem, "[0-9]$", "")
+    return F.regexp_replace(stem, repeat, "")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import text
-from linkrank.functions.stats import broadcast_if_small
+from linkrank.functions.stats import broadcast_if_small, reliable, value_counts
 from linkrank.operators.runs import approx_quantiles, box_stats
 
 # A decimal number in plain or exponent form; anything else reads as null.
@@ -20,17 +20,26 @@ BINS = 50
 TOP_N = 20
 
 
-def scan_rank_csv(cells: DataFrame) -> DataFrame:
+def scan_rank_csv(cells: DataFrame, header: bool = True) -> DataFrame:
     """(source_file, line_no, node, rank) for data rows of usable files.
 
     Usable files are found with a left semi join against the files whose row
-    1 is exactly ``node,rank``; the header table has one row per file.
+    1 is exactly ``node,rank``; the header table has one row per file. With
+    ``header=False`` the files have no header: every file is usable and its
+    first row holds data.
     """
+    if not header:
+        return _ranked_cells(cells)
     headers = cells.where((F.col("line_no") == 1) & (F.col("node") == "node")
                           & (F.col("rank") == "rank")).select("source_file").distinct()
     usable = cells.join(broadcast_if_small(headers), "source_file", "left_semi")
+    return _ranked_cells(usable.where(F.col("line_no") > 1))
+
+
+def _ranked_cells(cells: DataFrame) -> DataFrame:
+    """Cells as names and numbers; an empty name or an unreadable rank is null."""
     rank = F.when(F.col("rank").rlike(NUMBER), F.col("rank").try_cast("double"))
-    return usable.where(F.col("line_no") > 1).select(
+    return cells.select(
         "source_file", "line_no", F.nullif(F.col("node"), F.lit("")).alias("node"),
         rank.alias("rank"))
 
@@ -70,17 +79,16 @@ def rank_histogram(rows: DataFrame, bins: int = BINS) -> DataFrame:
     A constant config gets the range v - 0.5 .. v + 0.5. The last bin also
     holds the maximum; empty bins are listed with n = 0.
     """
-    vals = with_config(rows).where(F.col("rank").isNotNull()).select("config", "rank")
+    vals = reliable(value_counts(with_config(rows), ["config"], "rank"))
     ranges = vals.groupBy("config").agg(F.min("rank").alias("mn"), F.max("rank").alias("mx"))
     ranges = ranges.select(
         "config",
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo0"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi0"))
     ranges = ranges.withColumn("w", (F.col("hi0") - F.col("lo0")) / F.lit(bins))
-    small = broadcast_if_small(ranges)
     b = F.least(F.floor((F.col("rank") - F.col("lo0")) / F.col("w")) + 1, F.lit(bins)).cast("int")
-    counts = vals.join(small, "config").groupBy("config", b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = vals.join(ranges, "config").groupBy("config", b.alias("bin")).agg(
+        F.sum("copies").alias("n"))
     grid = ranges.select("config", "lo0", "w",
                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["config", "bin"], "left").select(

@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import text
-from linkrank.functions.stats import broadcast_if_small, exact_quantiles
+from linkrank.functions.stats import (broadcast_if_small, exact_quantiles, quantiles_of_places,
+                                      value_counts, with_places)
 
 METRICS = ("num_nodes", "num_links", "total_time_seconds", "avg_iteration_time_seconds")
 
 
-def run_group_key(runs: DataFrame) -> DataFrame:
+def run_group_key(runs: DataFrame, repeat: str = text.REPEAT_NUMBER) -> DataFrame:
     """(source_file, config) for every row, repeats kept."""
-    return runs.select("source_file", text.run_group(F.col("source_file")).alias("config"))
+    return with_config(runs, repeat).select("source_file", "config")
 
 
-def with_config(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("config", text.run_group(F.col("source_file")))
+def with_config(runs: DataFrame, repeat: str = text.REPEAT_NUMBER) -> DataFrame:
+    """Add ``config``; ``repeat`` is the part of a file name that tells a config's runs apart."""
+    return runs.withColumn("config", text.run_group(F.col("source_file"), repeat))
 
 
 def scan_run_metadata(runs: DataFrame) -> DataFrame:
@@ -33,9 +35,9 @@ def scan_run_metadata(runs: DataFrame) -> DataFrame:
                        "total_time_seconds", "iteration_times")
 
 
-def run_summary(runs: DataFrame) -> DataFrame:
+def run_summary(runs: DataFrame, repeat: str = text.REPEAT_NUMBER) -> DataFrame:
     """Per config: run count, mean and population deviation of four metrics, min and max time."""
-    return with_config(runs).groupBy("config").agg(
+    return with_config(runs, repeat).groupBy("config").agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg("num_nodes").alias("nodes_mean"), F.stddev_pop("num_nodes").alias("nodes_std"),
         F.avg("num_links").alias("links_mean"), F.stddev_pop("num_links").alias("links_std"),
@@ -86,27 +88,20 @@ def box_stats(values: DataFrame, key: str, value: str) -> DataFrame:
 
     (key, n, mean, q1, median, q3, whisker_lo, whisker_hi, n_outliers): the
     whiskers are the furthest values within 1.5 x IQR of the box, outliers
-    the values beyond them. Fences come from a per-group table (one row per
-    group), broadcast after its size is checked.
+    the values beyond them. ``values`` is read once; every figure comes from
+    the counts of its distinct values.
     """
-    vals = values.select(key, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    quart = exact_quantiles(vals, [key], "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = quart.select(key, "q1", "q3",
-                          (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    per = vals.join(broadcast_if_small(fences), key).groupBy(key).agg(
-        F.avg("_v").alias("mean"),
+    rows = values.select(key, F.col(value).alias("_v"))
+    places = with_places(value_counts(rows, [key], "_v"), [key], "_v")
+    box = quantiles_of_places(places, [key], "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("_v").between(F.col("q1") - reach, F.col("q3") + reach)
+    return places.join(box, key).groupBy(key, "n", "q1", "median", "q3").agg(
+        (F.sum(F.col("_v") * F.col("copies")) / F.sum("copies")).alias("mean"),
         F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("_v"))).alias("whisker_hi"),
-    )
-    out = quart.join(per, key)
-    outliers = vals.join(broadcast_if_small(out.select(key, "whisker_lo", "whisker_hi")), key) \
-        .groupBy(key).agg(F.count_if((F.col("_v") < F.col("whisker_lo"))
-                                     | (F.col("_v") > F.col("whisker_hi"))).alias("n_outliers"))
-    return out.join(outliers, key).select(
-        key, F.col("n").cast("long").alias("n"), "mean", "q1", "median", "q3",
-        "whisker_lo", "whisker_hi", F.col("n_outliers").cast("long").alias("n_outliers"))
+        F.sum(F.when(inside, 0).otherwise(F.col("copies"))).alias("n_outliers"),
+    ).select(key, "n", "mean", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def runtime_box_stats(runs: DataFrame) -> DataFrame:
@@ -221,13 +216,13 @@ MERGE_COLUMNS = ["output_path", "source_file", "written_at", "input_path", "num_
                  "num_nodes", "num_links", "total_time_seconds"]
 
 
-def latest_per_output(rows: DataFrame) -> DataFrame:
+def latest_per_output(rows: DataFrame, columns: list[str] = MERGE_COLUMNS) -> DataFrame:
     """One row per non-null output_path: latest written_at, then smallest source_file.
 
     ``min_by`` over (-written_at, source_file) is a partial aggregate, so a
     folder rewritten very many times costs one candidate per task.
     """
-    cols = [c for c in MERGE_COLUMNS if c != "output_path"]
+    cols = [c for c in columns if c != "output_path"]
     order = F.struct((-F.unix_micros("written_at")).alias("t"), F.col("source_file").alias("f"))
     best = (rows.where(F.col("output_path").isNotNull())
             .groupBy("output_path")

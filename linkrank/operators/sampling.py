@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import text
 from linkrank.functions.hashing import kept_buckets, md5_bucket
-from linkrank.functions.stats import broadcast_if_small
 from linkrank.operators.triples import drop_comment_lines
 
 BLOCK_LINES = 1 << 20
@@ -36,27 +35,31 @@ def statement_subjects(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
 
     Comments and white-space-only lines are dropped first; lines before the
     first statement of their file have no subject and are dropped too.
-    Subjects never carry across files.
+    Subjects never carry across files. Lines that name their subject stay
+    where they are; only the text of the others is shuffled.
     """
     v = F.col("value")
-    head = F.when(v.startswith("<"), text.strip_angle(text.first_token(v)))
+    nothing = F.lit(None).cast("string")
+    kept = drop_comment_lines(lines).select("file", "line_no", "value")
+    heads = kept.where(v.startswith("<")).withColumn(
+        "subject", text.strip_angle(text.first_token(v)))
+    rest = kept.where(~v.startswith("<")).withColumn("subject", nothing)
     blk = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
-    kept = drop_comment_lines(lines).select("file", "line_no", "value",
-                                            head.alias("_head"), blk.alias("_blk"))
+    marked = heads.withColumn("value", nothing).unionByName(rest).withColumn("_blk", blk)
     in_block = Window.partitionBy("file", "_blk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = kept.withColumn("_local", F.last("_head", ignorenulls=True).over(in_block))
+    local = marked.withColumn("_local", F.last("subject", ignorenulls=True).over(in_block)).where(
+        F.col("value").isNotNull())
 
-    blocks = kept.groupBy("file", "_blk").agg(
-        F.max_by("_head", F.when(F.col("_head").isNotNull(), F.col("line_no"))).alias("_last"))
+    blocks = marked.groupBy("file", "_blk").agg(
+        F.max_by("subject", F.when(F.col("subject").isNotNull(), F.col("line_no"))).alias("_last"))
     earlier = Window.partitionBy("file").orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = blocks.select("file", "_blk",
                           F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    joined = local.join(broadcast_if_small(carry), ["file", "_blk"], "left")
-    return (joined.select("file", "line_no", "value",
-                          F.coalesce("_local", "_carry").alias("subject"))
-            .where(F.col("subject").isNotNull()))
+    carried = local.join(carry, ["file", "_blk"], "left").select(
+        "file", "line_no", "value", F.coalesce("_local", "_carry").alias("subject"))
+    return heads.unionByName(carried.where(F.col("subject").isNotNull()))
 
 
 def hash_bucket(subjects: DataFrame, mods: Sequence[int] = (10, 100)) -> DataFrame:

@@ -78,23 +78,28 @@ def link_pairs(lines: DataFrame, anchored: bool = False,
         parse_triples(lines, anchored=anchored), predicate)))
 
 
-def observed_link_pairs(lines: DataFrame, observation, anchored: bool = False,
-                        predicate: str = text.LINK_PREDICATE) -> DataFrame:
-    """``link_pairs`` that also fills ``observation`` with the ingest funnel.
+FUNNEL = ("total_lines", "parsed_lines", "wikilink_lines")
 
-    The funnel counts (total_lines, parsed_lines, wikilink_lines) are
-    collected by the same scan that produces the pairs, when that scan first
-    runs, instead of by a second pass over the dump.
+
+def counted_link_pairs(lines: DataFrame, anchored: bool = False,
+                       predicate: str = text.LINK_PREDICATE) -> DataFrame:
+    """(src, dst, total_lines, parsed_lines, wikilink_lines): distinct pairs and their lines.
+
+    Lines without a usable link are counted in one row without names, so the
+    sums over all rows are the ingest funnel, found in the same scan as the
+    pairs. Unlike counters kept beside a scan, they stay exact when a task
+    runs twice.
     """
-    keys = _carried(lines)
-    parsed = text.with_triple(lines.select(*keys, "value"), anchored=anchored).observe(
-        observation,
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count("t").alias("parsed_lines"),
-        F.count_if(F.col("t.predicate") == F.lit(predicate)).alias("wikilink_lines"))
-    triples = parsed.where(F.col("t").isNotNull()).select(
-        *keys, "t.subject", "t.predicate", "t.object")
-    return drop_empty_endpoints(uri_local_name(filter_predicate(triples, predicate)))
+    found = text.with_triple(lines.select("value"), anchored=anchored).select(
+        F.col("t").isNotNull().alias("_parsed"),
+        F.coalesce(F.col("t.predicate") == F.lit(predicate), F.lit(False)).alias("_link"),
+        text.local_name(F.col("t.subject")).alias("_src"),
+        text.local_name(F.col("t.object")).alias("_dst"))
+    usable = F.col("_link") & (F.col("_src") != "") & (F.col("_dst") != "")
+    return found.groupBy(F.when(usable, F.col("_src")).alias("src"),
+                         F.when(usable, F.col("_dst")).alias("dst")).agg(
+        F.count(F.lit(1)).alias("total_lines"), F.count_if("_parsed").alias("parsed_lines"),
+        F.count_if("_link").alias("wikilink_lines"))
 
 
 def ingest_funnel(lines: DataFrame, predicate: str = text.LINK_PREDICATE,

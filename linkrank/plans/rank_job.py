@@ -15,10 +15,11 @@ import argparse
 import time
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.stats import reliable
+from linkrank.functions.text import LINK_PREDICATE
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.operators import triples as P
@@ -35,29 +36,23 @@ class EmptyStageError(RuntimeError):
 
 
 def pagerank_from_lines(lines: DataFrame, iterations: int = R.ITERATIONS,
-                        anchored: bool = False) -> DataFrame:
+                        anchored: bool = False,
+                        predicate: str = LINK_PREDICATE) -> DataFrame:
     """Parse, keep links, shorten, de-duplicate and rank; empty when a stage is empty.
 
     An empty graph simply ranks to no rows: the rounds run over no edges and
     no vertices, so nothing fails and nothing is returned.
     """
-    edges = G.distinct_edges(P.link_pairs(lines, anchored=anchored))
+    edges = G.distinct_edges(P.link_pairs(lines, anchored, predicate))
     return R.pagerank(edges, iterations)
 
 
-def _funnel(observed: Observation, lines: DataFrame, anchored: bool, n_edges: int) -> dict:
-    """The ingest funnel, from the edge-building scan when it delivered its counts.
-
-    Adaptive execution drops observed counts when no row leaves the scan's
-    stage; then (no edge at all, so the job is about to stop) one explicit
-    aggregate counts the funnel to name the empty stage.
-    """
-    if n_edges > 0:
-        try:
-            return observed.get
-        except Py4JJavaError:
-            pass
-    return P.ingest_funnel(lines, anchored=anchored).first().asDict()
+def edges_and_funnel(lines: DataFrame, anchored: bool = False,
+                     predicate: str = LINK_PREDICATE) -> tuple[DataFrame, dict[str, int]]:
+    """Distinct edges and the ingest funnel, from one scan of the lines."""
+    pairs = reliable(P.counted_link_pairs(lines, anchored, predicate))
+    counts = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in P.FUNNEL]).first()
+    return pairs.where(F.col("src").isNotNull()).select("src", "dst"), counts.asDict()
 
 
 @dataclass
@@ -69,7 +64,7 @@ class RankRun:
 def rank_links(spark: SparkSession, input_path: str, output_path: str,
                iterations: int = R.ITERATIONS, anchored: bool = False,
                single_files: bool | None = None, strategy: str = "auto",
-               run_name: str = "metadata") -> RankRun:
+               run_name: str = "metadata", predicate: str = LINK_PREDICATE) -> RankRun:
     """Run the ranking job and write ``ranks``, ``top100`` and ``<run_name>.json``.
 
     ``run_name`` names the run record, so reports can group runs by name
@@ -83,17 +78,12 @@ def rank_links(spark: SparkSession, input_path: str, output_path: str,
     t_start = time.perf_counter()
     lines = read_dump(spark, input_path)
 
-    # The funnel counts come from the scan that builds the edges.
-    observed = Observation("funnel")
-    edges = G.distinct_edges(P.observed_link_pairs(lines, observed, anchored=anchored))
-    graph = R.prepare_graph(edges, strategy=strategy)
-    funnel = _funnel(observed, lines, anchored, graph.n_edges)
+    edges, funnel = edges_and_funnel(lines, anchored, predicate)
     if funnel["parsed_lines"] == 0:
-        graph.release()
         raise EmptyStageError("parse")
     if funnel["wikilink_lines"] == 0:
-        graph.release()
         raise EmptyStageError("link predicate")
+    graph = R.prepare_graph(edges, strategy=strategy)
     if graph.n_edges == 0:
         graph.release()
         raise EmptyStageError("edges")
@@ -146,10 +136,8 @@ def run_record(spark: SparkSession, lines: DataFrame, iterations: int = R.ITERAT
     decimals; the top 10 ranks are rounded to 6 decimals.
     """
     t_start = time.perf_counter()
-    observed = Observation("funnel")
-    edges = G.distinct_edges(P.observed_link_pairs(lines, observed))
+    edges, funnel = edges_and_funnel(lines)
     graph = R.prepare_graph(edges)
-    funnel = _funnel(observed, lines, False, graph.n_edges)
     with_out = graph.vertices.where(F.col("nsplit") > 0).count()
     times: list[float] = []
     ranks, state = R.run_rounds(graph, iterations, on_round=lambda k, s: times.append(s))
@@ -245,10 +233,12 @@ def main(argv: list[str] | None = None) -> None:
                     help="anchored parser, single-file CSVs, top 10 in the record")
     ap.add_argument("--run-name", default="metadata",
                     help="name of the run record written as OUTPUT/NAME.json")
+    ap.add_argument("--predicate", default=LINK_PREDICATE,
+                    help="IRI of the relation whose triples are links")
     args = ap.parse_args(argv)
     spark = build_session("linkrank-rank")
     run = rank_links(spark, args.input, args.output, args.iterations, anchored=args.anchored,
-                     run_name=args.run_name)
+                     run_name=args.run_name, predicate=args.predicate)
     print(run.record)
 
 

@@ -21,6 +21,7 @@ import html
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import REPEAT_NUMBER
 from linkrank.operators import rankings as K
 from linkrank.operators import runs as U
 from linkrank.sources import tables
@@ -150,9 +151,10 @@ def html_table(df: DataFrame, columns: list[str], order: list[str]) -> DataFrame
     return body.unionByName(edges).orderBy("_part", "_i").select("value")
 
 
-def summarise_runs(spark: SparkSession, runs: DataFrame, output_path: str) -> DataFrame:
+def summarise_runs(spark: SparkSession, runs: DataFrame, output_path: str,
+                   repeat: str = REPEAT_NUMBER) -> DataFrame:
     """Write the per-configuration run summary as CSV and HTML; return it."""
-    summary = U.with_time_text(U.run_summary(runs)).select(*SUMMARY_COLUMNS)
+    summary = U.with_time_text(U.run_summary(runs, repeat)).select(*SUMMARY_COLUMNS)
     base = output_path.rstrip("/")
     summary.orderBy("config").coalesce(1).write.mode("overwrite").options(
         **CSV_OPTIONS).csv(f"{base}/summary_csv")
@@ -172,9 +174,10 @@ def summarise_runs_job(spark: SparkSession, tables_dir: str,
                           output_path or scratch_path(spark, "run-report"))
 
 
-def report_rankings(spark: SparkSession, cells: DataFrame, output_path: str) -> DataFrame:
+def report_rankings(spark: SparkSession, cells: DataFrame, output_path: str,
+                    header: bool = True) -> DataFrame:
     """Write the ranking report (top 20, box figures, histogram per config)."""
-    rows = K.scan_rank_csv(cells)
+    rows = K.scan_rank_csv(cells, header)
     top = K.top_pages_per_group(K.mean_rank_across_runs(rows))
     base = output_path.rstrip("/")
     top.write.mode("overwrite").parquet(f"{base}/top_pages")
@@ -202,15 +205,18 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("output")
     ap.add_argument("--files", action="store_true",
                     help="read run-record JSON / ranking CSV files found under SOURCE")
+    ap.add_argument("--repeat-pattern", default=REPEAT_NUMBER,
+                    help="part of a run file's name that tells the runs of a configuration apart")
+    ap.add_argument("--no-header", action="store_true", help="ranking files have no header row")
     args = ap.parse_args(argv)
     spark = build_session("linkrank-report")
     if args.report == "runs":
         runs = read_run_records(spark, args.source) if args.files else _runs(spark, args.source)
-        summarise_runs(spark, runs, args.output).show(truncate=False)
+        summarise_runs(spark, runs, args.output, args.repeat_pattern).show(truncate=False)
     else:
         cells = (read_ranking_cells(spark, args.source) if args.files
                  else tables.ranking_lines(spark, args.source))
-        report_rankings(spark, cells, args.output).show(truncate=False)
+        report_rankings(spark, cells, args.output, not args.no_header).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -121,16 +121,27 @@ def test_histogram_constant_group(spark):
     assert hist[0]["lo"] == 1.5 and hist[-1]["hi"] == 2.5 and hist[25]["n"] == 2
 
 
-def test_both_percentile_paths_agree(spark, monkeypatch):
-    from linkrank.functions import stats
+def test_percentiles_where_most_values_are_equal(spark):
     rng = np.random.default_rng(5)
-    rows = [(g, float(x)) for g in ("a", "b") for x in rng.exponential(size=41)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    small = {r["g"]: (r["n"], r["q1"], r["q3"]) for r in
-             exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}).collect()}
-    monkeypatch.setattr(stats, "IN_MEMORY_PERCENTILE_LIMIT", 10)
-    large = {r["g"]: (r["n"], r["q1"], r["q3"]) for r in
-             exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}).collect()}
-    assert small.keys() == large.keys()
-    for g in small:
-        assert small[g] == pytest.approx(large[g], rel=1e-12)
+    values = {g: np.where(rng.random(400) < 0.9, 0.15, rng.exponential(size=400)) for g in ("a", None)}
+    df = spark.createDataFrame([(g, float(x)) for g, xs in values.items() for x in xs],
+                               "g string, v double").repartition(4)
+    got = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "p97": 0.97}).collect()
+    assert len(got) == 2
+    for r in got:
+        want = np.percentile(values[r["g"]], [25, 97])
+        assert (r["n"], r["q1"], r["p97"]) == (400, *map(pytest.approx, want))
+
+
+def test_ranking_files_without_a_header(spark):
+    rows = [("x/k1.csv", 1, "A", "2.0"), ("x/k1.csv", 2, "B", "1.0")]
+    assert K.scan_rank_csv(cells(spark, rows)).count() == 0
+    got = K.scan_rank_csv(cells(spark, rows), header=False).collect()
+    assert {(r["node"], r["rank"]) for r in got} == {("A", 2.0), ("B", 1.0)}
+
+
+def test_runs_grouped_by_another_pattern(spark):
+    df = spark.createDataFrame([("o/runmeta_2_df1.json",), ("o/runmeta_2_df12.json",)],
+                               "source_file string")
+    assert {r["config"] for r in U.run_group_key(df).collect()} == {"runmeta_2_df", "runmeta_2_df1"}
+    assert {r["config"] for r in U.run_group_key(df, "[0-9]+$").collect()} == {"runmeta_2_df"}
