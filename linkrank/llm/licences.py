@@ -21,8 +21,10 @@ from linkrank.llm.common import save, texts
 # Identifier of each known sentence, and the pattern of its normalised form.
 SENTENCES = {
     "spdx-tag": r"spdx license identifier (?P<name>[a-z0-9. ]+)",
-    "apache-2-short": r"(?:this \w+ is )?(?:licensed|released|distributed|available) under (?:the )?"
-                      r"apache licen[sc]e,? version 2(?:\.0)?",
+    "apache-2-short": r"(?:(?:this \w+ is )?(?:licensed|released|distributed|available)"
+                      r"|.*licenses this \w+ to you) under (?:the )?apache licen[sc]e,? version 2(?:\.0)?"
+                      r"(?: the license)?(?: you may not use this \w+ except in compliance with the "
+                      r"license)?",
     "apache-2-compliance": r"you may not use this file except in compliance with the license",
     "apache-2-copy": r"you may obtain a copy of the license at.*",
     "apache-2-warranty": r"unless required by applicable law or agreed to in writing software "
@@ -33,8 +35,9 @@ SENTENCES = {
                  r"this software and associated documentation files.*",
     "mit-notice": r"the above copyright notice and this permission notice.*shall be included in "
                   r"all copies or substantial portions of the software",
-    "as-is": r"the software is provided as is without warranty of any kind.*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose "
+    "as-is": r"the software is provided as is (?:without warranty of any kind|and the author "
+             r"disclaims all warranties).*",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose "
                  r"with or without fee is hereby granted.*",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification "
                  r"are permitted provided that the following conditions are met.*",
@@ -50,15 +53,18 @@ SENTENCES = {
                 r"software foundation either version (?P<version>[23]) of the license or.*",
     "lgpl-free": r"(?:this library|\w+) is free software you can redistribute it and or modify it "
                  r"under the terms of the gnu lesser general public license.*",
-    "mpl-2": r"this source code form is subject to the terms of the mozilla public license v\.? ?2.*",
+    "mpl-2": r"this source code form is subject to the terms of the mozilla public license v(?:ersion)?\.? ?2.*",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "cc": r"(?:this \w+ is )?(?:licensed|released|distributed|available) under (?:an? |the )?"
-          r"(?:cc|creative commons) (?P<name>(?:by|zero|0)(?: nc| nd| sa)* ?(?:[1-4]\.0)?)"
-          r"(?: international)?(?: licen[sc]e)?",
+          r"(?:cc ?|creative commons )(?P<name>(?:by|attribution|zero|0)(?: nc| nd| sa| non ?commercial"
+          r"| no ?deriv(?:ative)?s| share ?alike)* ?(?:[1-4]\.[05])?)"
+          r"(?: international| unported| universal)?(?: licen[sc]e)?",
 }
 # Licences as ordered sentence identifiers; {0} stands for the version or name in the sentence.
 RULES = [
     ("Apache-2.0", ["apache-2-short", "apache-2-compliance", "apache-2-copy", "apache-2-warranty"]),
+    ("Apache-2.0", ["apache-2-short", "apache-2-copy", "apache-2-warranty"]),
+    ("Apache-2.0", ["apache-2-short", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-short"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("MIT", ["mit-grant"]),
@@ -80,19 +86,28 @@ RULES = [
 # Every known sentence has one of these; texts without them are not cut into sentences.
 _HINT = re.compile(r"licen[sc]e|permission|redistribut|provided|endorse|public domain|free software",
                    re.I)
-_SENTENCE = re.compile(r"(?:[^.!?\n]|\.(?=\w)|\n(?=[ \t]*[^\n\s]))+")
+# A full stop within a number or after "v" ends no sentence; a line without words does.
+_SENTENCE = re.compile(r"(?:[^.!?\n]|\.(?=\w)|(?<=\b[vV])\.(?=\s*\d)|\n(?=[^\w\n]*\w))+")
 _LINE = re.compile(r"[^\n]+")
-_OTHER = re.compile(r"[^a-z0-9.,]+")
+_OTHER = re.compile(r"[^a-z0-9.]+")
+# Names of Creative Commons terms, and their short forms.
+_TERMS = [(re.compile(long), short) for long, short in (
+    ("attribution", "by"), ("non ?commercial", "nc"), ("no ?deriv(?:ative)?s", "nd"),
+    ("share ?alike", "sa"))]
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 
 
 def sentence_id(sentence: str) -> tuple[str, str] | None:
     """Identifier of a licence sentence, and the version or name that it holds."""
-    plain = _OTHER.sub(" ", sentence.lower()).replace(",", "").strip(" .")
+    plain = _OTHER.sub(" ", sentence.lower()).strip(" .")
     for name, pattern in _KNOWN:
         found = pattern.fullmatch(plain)
         if found:
-            return name, next((g for g in found.groups() if g), "").strip().upper().replace(" ", "-")
+            detail = next((g for g in found.groups() if g), "").strip()
+            if name == "cc":
+                for long, short in _TERMS:
+                    detail = long.sub(short, detail)
+            return name, detail.upper().replace(" ", "-")
     return None
 
 
@@ -105,7 +120,9 @@ def known_sentences(text: str) -> list[tuple[int, int, str, str]]:
         for m in cut.finditer(text):
             if _HINT.search(m[0]) and (known := sentence_id(m[0])):
                 begin = m.start() + len(m[0]) - len(m[0].lstrip())
-                found.setdefault(begin, (begin, m.end(), *known))
+                if not any(begin < f[1] and f[0] < m.end() and f[2] == known[0]
+                           for f in found.values()):  # a numbered line holds its sentence
+                    found.setdefault(begin, (begin, m.end(), *known))
     return sorted(found.values())
 
 
