@@ -84,8 +84,8 @@ RULES = [
 ]
 
 # Every known sentence has one of these; texts without them are not cut into sentences.
-_HINT = re.compile(r"licen[sc]e|permission|redistribut|provided|endorse|public domain|free software",
-                   re.I)
+_HINT = re.compile(r"licen[sc]e|permission|redistribut|provided|endorse|free\W+and\W+unencumbered"
+                   r"|creative\W+commons|under\W+(?:(?:an?|the)\W+)?cc", re.I)
 # A full stop within a number or after "v" ends no sentence; a line without words does.
 _SENTENCE = re.compile(r"(?:[^.!?\n]|\.(?=\w)|(?<=\b[vV])\.(?=\s*\d)|\n(?=[^\w\n]*\w))+")
 _LINE = re.compile(r"[^\n]+")
