@@ -1,7 +1,8 @@
 """Toxicity of documents, learned from document labels by multiple-instance learning.
 
 A document is a bag of sentences. Each sentence gets a probability from a
-linear model of its words' spellings, and the document's score is the noisy-or
+linear model of its words' spellings, or 0 if none of them speaks for toxicity,
+so a clean text stays clean at any length. The document's score is the noisy-or
 of its sentences: the probability that at least one of them is toxic. Only
 documents carry labels, yet the gradient of the noisy-or moves the sentences
 that explain a label, so the model also tells which sentences are to blame.
@@ -76,7 +77,8 @@ def fit(document: np.ndarray, sentence: np.ndarray, x: np.ndarray, labels: np.nd
 
     ``document`` has the document of each sentence, ``sentence`` and ``x`` the
     sentence and the bucket of each feature. A feature never speaks for a
-    sentence being clean. Both labels weigh the same.
+    sentence being clean, and a sentence without features is clean. Both labels
+    weigh the same.
     """
     doc_of, s, y, n = document, sentence, labels.astype(np.float64), len(document)
     if not len(x) or not 0 < y.sum() < len(y):
@@ -84,9 +86,10 @@ def fit(document: np.ndarray, sentence: np.ndarray, x: np.ndarray, labels: np.nd
     weights, bias = np.zeros(BUCKETS), -8.0
     squares, bias_square = np.full(BUCKETS, 1e-8), 1e-8
     cost = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    suspect = np.bincount(s, minlength=n) > 0
     for _ in range(STEPS):
         z = bias + np.bincount(s, weights[x], n)
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        p = suspect / (1 + np.exp(-np.clip(z, -30, 30)))
         none = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-12)), len(y)))
         pull = np.where(y > 0, -none / np.maximum(1 - none, 1e-9), 1.0) * cost
         g = p * pull[doc_of]
@@ -121,6 +124,8 @@ class Scorer:
             for word in _WORD.findall(text[a:b].lower()):
                 found = known.get(word)
                 own.update(self._features(word) if found is None else found)
+            if not own:
+                continue
             z = bias + sum(float(weights[f]) for f in own)
             clean -= np.logaddexp(0.0, z)
             if z > 0:
