@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (
+    conversations,
     exact_dedup,
     licences,
     mixing,
@@ -16,11 +17,14 @@ from linkrank.llm import (
     packing,
     page_text,
     passages,
+    token_counts,
     token_files,
     vector_dedup,
+    whitening,
 )
 from linkrank.llm import toxicity as tox
 from linkrank.llm.common import table
+from linkrank.session import scratch_path
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +80,20 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with each other."""
     return passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings on their 32 main components, uncorrelated and of equal variance."""
+    return whitening.whitened_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest repair of every conversation after a fixed share of its turns was damaged."""
+    chats = table(spark, tables_dir, "conversations")
+    return conversations.repair_conversations(conversations.damaged(chats), chats.select("conv_id"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, counted once per text through a new cache."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"),
+                                     scratch_path(spark, "token-count-cache"))
