@@ -212,18 +212,26 @@ def _vertex_ids(edges: DataFrame, keys: list[str], ids_path: str | None) -> Data
     return saved
 
 
-def rank_round(graph: PreparedGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One synchronous round: (vid, nsplit, rank) -> the same columns."""
+def sent_shares(graph: PreparedGraph, ranks: DataFrame, *more: str) -> DataFrame:
+    """(vid, share, more...): what each page gets over each of its in-links.
+
+    ``ranks`` has (vid, nsplit, rank) and the columns named in ``more``, which
+    go along with the shares.
+    """
+    senders = ranks.where(F.col("nsplit") > 0)
     if graph.strategy == "broadcast":
-        senders = ranks.where(F.col("nsplit") > 0).select(F.col("vid").alias("s"), "rank")
-        shares = graph.edges.join(F.broadcast(senders), "s")
+        shares = graph.edges.join(
+            F.broadcast(senders.select(F.col("vid").alias("s"), "rank", *more)), "s")
     else:
-        senders = ranks.where(F.col("nsplit") > 0).select(
-            F.col("vid").alias("s"), "rank",
-            F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("split"))
-        shares = graph.edges.join(senders, ["s", "split"])
-    sums = (shares.select(F.col("d").alias("vid"), (F.col("rank") / F.col("deg")).alias("c"))
-            .groupBy("vid").agg(F.sum("c").alias("s")))
+        shares = graph.edges.join(senders.select(
+            F.col("vid").alias("s"), "rank", *more,
+            F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("split")), ["s", "split"])
+    return shares.select(F.col("d").alias("vid"), (F.col("rank") / F.col("deg")).alias("share"), *more)
+
+
+def rank_round(graph: PreparedGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One synchronous round: (vid, nsplit, rank) -> the same columns."""
+    sums = sent_shares(graph, ranks).groupBy("vid").agg(F.sum("share").alias("s"))
     base = base_rank(damping)
     return graph.vertices.join(sums, "vid", "left").select(
         "vid", "nsplit",
@@ -287,7 +295,7 @@ def default_state_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int):
+def planned_partitions(spark: SparkSession, n: int):
     """Plan shuffles inside the block with ``n`` partitions, then restore the setting.
 
     A round's sum by target is then partitioned like the cached vertex table
@@ -326,7 +334,7 @@ def run_rounds(graph: PreparedGraph, iterations: int = ITERATIONS, damping: floa
         if stop_after is not None and k > stop_after:
             break
         t0 = time.perf_counter()
-        with _shuffle_partitions(spark, graph.partitions):
+        with planned_partitions(spark, graph.partitions):
             ranks = state.save(rank_round(graph, ranks, damping), k)
         if on_round is not None:
             on_round(k, time.perf_counter() - t0)

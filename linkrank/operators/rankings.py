@@ -112,3 +112,47 @@ def approx_rank_quantiles(rows: DataFrame) -> DataFrame:
     """Per config: exact count and approximate 50th, 90th and 99th percentiles of rank."""
     return approx_quantiles(with_config(rows), "config", "rank",
                             {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+# How the first row of a ranking file tells what the file holds.
+_HEADER, _DATA, _NEITHER = 2, 1, 0
+
+
+def recover_rankings(cells: DataFrame, header: bool | None = None) -> DataFrame:
+    """(source_file, line_no, node, rank, problem) for every data row of ranking files.
+
+    Mends what an unquoted writer broke: a name with commas was split, so the
+    two cells are joined again and the rank is what follows the last comma.
+    Row 1 tells each file's kind: ``node,rank`` in any case of its letters is a
+    header, a name with a number is data of a file without one. With
+    ``header=False`` every file has data from row 1 on; with ``header=True``
+    row 1 is always left out.
+
+    ``problem`` is null for a recovered row. Else it is ``unknown_header`` or
+    ``no_first_row`` for all rows of a file that can't be used, ``empty_name``
+    or ``unreadable_rank``; ``node`` and ``rank`` then hold what could be read.
+    Rows read twice count once. Names are never changed.
+    """
+    line = F.concat(F.coalesce("node", F.lit("")), F.lit(","), F.coalesce("rank", F.lit("")))
+    last = F.substring_index("_line", ",", -1)
+    number = F.when(last.rlike(NUMBER), last.try_cast("double"))
+    rows = (cells.select("source_file", "line_no", "node", "rank").distinct()
+            .select("source_file", "line_no", line.alias("_line"))
+            .select("source_file", "line_no",
+                    F.expr("left(_line, length(_line) - length(substring_index(_line, ',', -1)) - 1)")
+                    .alias("node"), number.alias("rank"), last.alias("_last")))
+    problem = (F.when(F.col("node") == "", "empty_name")
+               .when(F.col("rank").isNull(), "unreadable_rank"))
+    if header is not None:
+        used = rows.where(F.col("line_no") > 1) if header else rows
+    else:
+        # Java's (?i) ignores the case of ASCII letters only.
+        kind = (F.when(F.col("node").rlike(r"\A(?i)node\z") & F.col("_last").rlike(r"\A(?i)rank\z"),
+                       _HEADER).when(problem.isNull(), _DATA).otherwise(_NEITHER))
+        files = (rows.where(F.col("line_no") == 1).groupBy("source_file")
+                 .agg(F.max(kind).alias("_kind")))
+        used = (rows.join(broadcast_if_small(files), "source_file", "left")
+                .where((F.col("line_no") > 1) | (F.col("_kind") != _HEADER)))
+        problem = (F.when(F.col("_kind").isNull(), "no_first_row")
+                   .when(F.col("_kind") == _NEITHER, "unknown_header").otherwise(problem))
+    return used.select("source_file", "line_no", "node", "rank", problem.alias("problem"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import text
+from linkrank.functions.decimals import WHOLE, fixed, quotient, root_quotient
 from linkrank.functions.stats import (broadcast_if_small, exact_quantiles, quantiles_of_places,
                                       value_counts, with_places)
 
@@ -228,3 +229,47 @@ def latest_per_output(rows: DataFrame, columns: list[str] = MERGE_COLUMNS) -> Da
             .groupBy("output_path")
             .agg(F.min_by(F.struct(*cols), order).alias("r")))
     return best.select("output_path", *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+# A run's number within its configuration: all digits at the end of its file name.
+RUN_NUMBER = "[0-9]+$"
+# Statistics of the results table: column, its value, decimals shown, and decimals read.
+_TABLE = (("nodes", "num_nodes", 0, 0), ("links", "num_links", 0, 0),
+          ("total_time", "total_time_seconds", 2, 6),
+          ("iteration_time", "avg_iteration_time_seconds", 2, 6))
+
+
+def benchmark_table(runs: DataFrame, repeat: str = RUN_NUMBER) -> DataFrame:
+    """The results table for publication: one row of formatted figures per configuration.
+
+    ``runs`` has one row per run. ``nodes``, ``links``, ``total_time`` and
+    ``iteration_time`` read "mean ± deviation" (population deviation) over the
+    runs that have the value; ``min_time`` and ``max_time`` are the fastest and
+    slowest total time. A figure without values is null. Times count as the
+    decimals they print as, to the microsecond; figures are rounded once from
+    exact sums, halves to the even digit.
+    """
+    def whole(value: str, read: int) -> F.Column:
+        return (F.col(value).try_cast("decimal(26,6)") * F.lit(10 ** read)).cast(WHOLE)
+
+    values = with_config(runs, repeat).select(
+        "config", *[whole(value, read).alias(name) for name, value, _, read in _TABLE])
+    sums = values.groupBy("config").agg(
+        F.count(F.lit(1)).alias("runs"), F.min("total_time").alias("_least"),
+        F.max("total_time").alias("_most"),
+        *[f for name, *_ in _TABLE for f in (
+            F.count(name).cast(WHOLE).alias(f"_n_{name}"), F.sum(name).cast(WHOLE).alias(f"_s_{name}"),
+            F.sum((F.col(name) * F.col(name)).cast(WHOLE)).cast(WHOLE).alias(f"_q_{name}"))])
+
+    def figure(name: str, shown: int, read: int) -> F.Column:
+        n, total, squares = (F.col(f"_{part}_{name}") for part in "nsq")
+        unit = (n * F.lit(10 ** (read - shown))).cast(WHOLE)
+        spread = ((n * squares).cast(WHOLE) - (total * total).cast(WHOLE)).cast(WHOLE)
+        return F.when(n > 0, F.concat(fixed(quotient(total, unit), shown), F.lit(" ± "),
+                                      fixed(root_quotient(spread, unit), shown)))
+
+    cents = F.lit(10 ** 4).cast(WHOLE)
+    return sums.select(
+        "config", "runs", *[figure(name, shown, read).alias(name) for name, _, shown, read in _TABLE],
+        fixed(quotient(F.col("_least"), cents), 2).alias("min_time"),
+        fixed(quotient(F.col("_most"), cents), 2).alias("max_time"))

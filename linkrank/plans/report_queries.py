@@ -155,14 +155,18 @@ def summarise_runs(spark: SparkSession, runs: DataFrame, output_path: str,
                    repeat: str = REPEAT_NUMBER) -> DataFrame:
     """Write the per-configuration run summary as CSV and HTML; return it."""
     summary = U.with_time_text(U.run_summary(runs, repeat)).select(*SUMMARY_COLUMNS)
-    base = output_path.rstrip("/")
-    summary.orderBy("config").coalesce(1).write.mode("overwrite").options(
-        **CSV_OPTIONS).csv(f"{base}/summary_csv")
-    safe = summary.withColumn("config", F.regexp_replace(
+    return _write_table(summary, f"{output_path.rstrip('/')}/summary")
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write one row per config as ``<path>_csv`` and ``<path>_html``; read the CSV back."""
+    rows.orderBy("config").coalesce(1).write.mode("overwrite").options(
+        **CSV_OPTIONS).csv(f"{path}_csv")
+    safe = rows.withColumn("config", F.regexp_replace(
         F.regexp_replace(F.regexp_replace("config", "&", "&amp;"), "<", "&lt;"), ">", "&gt;"))
-    html_table(safe, SUMMARY_COLUMNS, ["config"]).coalesce(1).write.mode("overwrite").text(
-        f"{base}/summary_html")
-    return spark.read.schema(summary.schema).options(**CSV_OPTIONS).csv(f"{base}/summary_csv")
+    html_table(safe, rows.columns, ["config"]).coalesce(1).write.mode("overwrite").text(
+        f"{path}_html")
+    return rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS).csv(f"{path}_csv")
 
 
 def summarise_runs_job(spark: SparkSession, tables_dir: str,
@@ -174,6 +178,52 @@ def summarise_runs_job(spark: SparkSession, tables_dir: str,
                           output_path or scratch_path(spark, "run-report"))
 
 
+def write_benchmark_table(runs: DataFrame, output_path: str, repeat: str = U.RUN_NUMBER) -> DataFrame:
+    """Write the results table over the latest record of each output folder, as CSV and HTML.
+
+    ``repeat`` is the part of a run file's name that tells the runs of one
+    configuration apart.
+    """
+    columns = [*U.MERGE_COLUMNS, "avg_iteration_time_seconds"]
+    return _write_table(U.benchmark_table(U.latest_per_output(runs, columns), repeat),
+                        f"{output_path.rstrip('/')}/benchmark")
+
+
+def benchmark_table_job(spark: SparkSession, tables_dir: str,
+                        output_path: str | None = None) -> DataFrame:
+    """The benchmark's results table for publication, each run counted once."""
+    from linkrank.session import scratch_path
+
+    return write_benchmark_table(_runs(spark, tables_dir),
+                                 output_path or scratch_path(spark, "benchmark-table"))
+
+
+def write_recovered_rankings(cells: DataFrame, output_path: str, header: bool | None = None
+                             ) -> DataFrame:
+    """Write recovered rankings, and a quarantine of the rows that stay unusable, with reasons.
+
+    Both are folders of Parquet files, one per kind: ``<output>/rows/usable=true``
+    holds (source_file, line_no, node, rank), ``usable=false`` also the problem.
+    Returns the recovered rows, read back.
+    """
+    path = f"{output_path.rstrip('/')}/rows"
+    (K.recover_rankings(cells, header).withColumn("usable", F.col("problem").isNull())
+     .write.mode("overwrite").partitionBy("usable").parquet(path))
+    return (cells.sparkSession.read
+            .schema("source_file string, line_no long, node string, rank double, problem string, "
+                    "usable boolean").parquet(path)
+            .where("usable").select("source_file", "line_no", "node", "rank"))
+
+
+def recover_rankings_job(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                         header: bool | None = None) -> DataFrame:
+    """Rankings from files without a header or with names split at commas, too."""
+    from linkrank.session import scratch_path
+
+    return write_recovered_rankings(tables.ranking_lines(spark, tables_dir),
+                                    output_path or scratch_path(spark, "recovered-rankings"), header)
+
+
 def report_rankings(spark: SparkSession, cells: DataFrame, output_path: str,
                     header: bool = True) -> DataFrame:
     """Write the ranking report (top 20, box figures, histogram per config)."""
