@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from linkrank.functions import text
 from linkrank.functions.hashing import kept_buckets, md5_bucket
 from linkrank.operators.triples import drop_comment_lines
+from linkrank.session import scratch_path
 
 BLOCK_LINES = 1 << 20
 SAMPLE_RATE = 0.1
@@ -30,22 +31,28 @@ SHARDS = 10
 CURVE_RATES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
 
 
-def statement_subjects(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """(file, line_no, value, subject) for every statement line.
+def subject_marks(lines: DataFrame) -> DataFrame:
+    """(file, line_no, subject, value), saved: the name that a line states, else its text.
 
-    Comments and white-space-only lines are dropped first; lines before the
-    first statement of their file have no subject and are dropped too.
-    Subjects never carry across files. Lines that name their subject stay
-    where they are; only the text of the others is shuffled.
+    Statement lines only. Lines of one subject stand together in a dump, so
+    the saved names take little room beside the lines themselves. Reading them
+    takes one scan of the dump, and everything but the text of the lines that
+    name their subject can then be found without another.
     """
-    v = F.col("value")
-    nothing = F.lit(None).cast("string")
-    kept = drop_comment_lines(lines).select("file", "line_no", "value")
-    heads = kept.where(v.startswith("<")).withColumn(
-        "subject", text.strip_angle(text.first_token(v)))
-    rest = kept.where(~v.startswith("<")).withColumn("subject", nothing)
+    spark = lines.sparkSession
+    v, head = F.col("value"), F.col("value").startswith("<")
+    marks = drop_comment_lines(lines).select(
+        "file", "line_no", F.when(head, text.strip_angle(text.first_token(v))).alias("subject"),
+        F.when(~head, v).alias("value"))
+    path = scratch_path(spark, "subject-marks")
+    marks.write.parquet(path)
+    return spark.read.schema(marks.schema).parquet(path)
+
+
+def _carried(marks: DataFrame, block_lines: int) -> DataFrame:
+    """(file, line_no, value, subject) of the lines that don't name their subject."""
     blk = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
-    marked = heads.withColumn("value", nothing).unionByName(rest).withColumn("_blk", blk)
+    marked = marks.withColumn("_blk", blk)
     in_block = Window.partitionBy("file", "_blk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = marked.withColumn("_local", F.last("subject", ignorenulls=True).over(in_block)).where(
@@ -57,9 +64,32 @@ def statement_subjects(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
         Window.unboundedPreceding, -1)
     carry = blocks.select("file", "_blk",
                           F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    carried = local.join(carry, ["file", "_blk"], "left").select(
-        "file", "line_no", "value", F.coalesce("_local", "_carry").alias("subject"))
-    return heads.unionByName(carried.where(F.col("subject").isNotNull()))
+    return (local.join(carry, ["file", "_blk"], "left")
+            .select("file", "line_no", "value", F.coalesce("_local", "_carry").alias("subject"))
+            .where(F.col("subject").isNotNull()))
+
+
+def line_subjects(marks: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(file, line_no, subject) for every statement line, from :func:`subject_marks` alone."""
+    heads = marks.where(F.col("subject").isNotNull()).select("file", "line_no", "subject")
+    return heads.unionByName(_carried(marks, block_lines).drop("value"))
+
+
+def statement_subjects(lines: DataFrame, block_lines: int = BLOCK_LINES,
+                       marks: DataFrame | None = None) -> DataFrame:
+    """(file, line_no, value, subject) for every statement line.
+
+    Comments and white-space-only lines are dropped first; lines before the
+    first statement of their file have no subject and are dropped too.
+    Subjects never carry across files. Lines that name their subject stay
+    where they are; only the text of the others is shuffled. ``lines`` are
+    read twice, or once if their :func:`subject_marks` are given.
+    """
+    marks = subject_marks(lines) if marks is None else marks
+    v = F.col("value")
+    heads = lines.where(v.startswith("<")).select(
+        "file", "line_no", "value", text.strip_angle(text.first_token(v)).alias("subject"))
+    return heads.unionByName(_carried(marks, block_lines))
 
 
 def hash_bucket(subjects: DataFrame, mods: Sequence[int] = (10, 100)) -> DataFrame:

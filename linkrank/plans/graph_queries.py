@@ -118,7 +118,7 @@ def dump_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("kind") == "comment").alias("comment_lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),
         F.count_if(F.col("kind").isin(P.QUARANTINE_KINDS)).alias("quarantined_lines"))
-    subjects = S.statement_subjects(lines).groupBy("file").agg(
+    subjects = S.line_subjects(S.subject_marks(lines)).groupBy("file").agg(
         F.count_distinct("subject").alias("subjects"))
     counts = ["lines", "link_lines", "comment_lines", "blank_lines", "quarantined_lines",
               "subjects"]

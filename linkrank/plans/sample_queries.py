@@ -26,6 +26,11 @@ def _subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.statement_subjects(tables.dump_lines(spark, tables_dir))
 
 
+def _line_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects without the lines' text, which takes one scan of the dump."""
+    return S.line_subjects(S.subject_marks(tables.dump_lines(spark, tables_dir)))
+
+
 def statement_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every statement line with the subject it belongs to."""
     return _subjects(spark, tables_dir)
@@ -33,7 +38,7 @@ def statement_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct subject with its 10- and 100-bucket."""
-    return S.hash_bucket(_subjects(spark, tables_dir))
+    return S.hash_bucket(_line_subjects(spark, tables_dir))
 
 
 def sample_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,17 +49,17 @@ def sample_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a 10% sample keeps, in lines and subjects."""
     lines = tables.dump_lines(spark, tables_dir)
-    return S.sample_stats(lines, S.statement_subjects(lines))
+    return S.sample_stats(lines, S.line_subjects(S.subject_marks(lines)))
 
 
 def shard_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept lines per shard, 10 shards, empty ones included."""
-    return S.shard_sizes(S.with_shard(S.sample_by_subject(_subjects(spark, tables_dir))))
+    return S.shard_sizes(S.with_shard(S.sample_by_subject(_line_subjects(spark, tables_dir))))
 
 
 def sample_rate_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects and lines kept at several sampling rates."""
-    return S.sample_rate_curve(_subjects(spark, tables_dir))
+    return S.sample_rate_curve(_line_subjects(spark, tables_dir))
 
 
 def sink_subject_shards(spark: SparkSession, tables_dir: str,
@@ -92,13 +97,13 @@ def sample_shard(spark: SparkSession, input_path: str, output_path: str,
     (JSON). Returns the kept rows read back from ``kept``.
     """
     lines = read_dump(spark, input_path)
-    subjects = S.statement_subjects(lines)
-    sharded = S.with_shard(S.sample_by_subject(subjects, rate), shards)
+    marks = S.subject_marks(lines)
+    sharded = S.with_shard(S.sample_by_subject(S.statement_subjects(lines, marks=marks), rate), shards)
     base = output_path.rstrip("/")
     sharded.write.mode("overwrite").parquet(f"{base}/kept")
     kept = spark.read.parquet(f"{base}/kept")
     sinks.sink_subject_shards(kept, f"{base}/shards")
-    stats = S.sample_stats(lines, subjects, rate)
+    stats = S.sample_stats(lines, S.line_subjects(marks), rate)
     stats.coalesce(1).write.mode("overwrite").json(f"{base}/stats")
     sizes = S.shard_sizes(kept, shards)
     sizes.coalesce(1).write.mode("overwrite").json(f"{base}/shard_sizes")

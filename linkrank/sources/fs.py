@@ -31,3 +31,34 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that a Spark write left in ``folder``, in the order of their partitions."""
+    fs, hpath = _fs_and_path(spark, folder)
+    names = [f.getPath().toString() for f in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.rpartition("/")[2].startswith("part-"))
+
+
+def join_files(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Write the bytes of ``parts``, one after the other, to the new file ``target``.
+
+    They are copied as a stream in small pieces, so memory doesn't grow with
+    the files. The file appears under its name only when it is complete.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _fs_and_path(spark, target)
+    unfinished = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_{hpath.getName()}.joining")
+    out = fs.create(unfinished, True)
+    try:
+        for part in parts:
+            source, path = _fs_and_path(spark, part)
+            stream = source.open(path)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
+    if not fs.rename(unfinished, hpath):
+        raise OSError(f"could not name the joined file {target}")

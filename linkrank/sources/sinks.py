@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrank.session import scratch_path
+from linkrank.sources import fs
 from linkrank.sources.tables import TOP_ENTRY
 
 RANK_SCHEMA = "node string, rank double"
@@ -68,14 +70,22 @@ def sink_ranks_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
 def sink_single_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
     """Write ranks as one CSV file with one header row, in rank order.
 
-    A single file is written by one task, which also sorts the rows, spilling
-    to disk where they don't fit; so their order never depends on how Spark
-    gathers partitions.
+    The rows are sorted and written in parallel, each task a range of ranks;
+    the part files are then joined in order, after a file with the header, to
+    ``<path>/part-00000.csv``.
     """
+    spark = ranks.sparkSession
+    parts = scratch_path(spark, "csv-parts")
     df = ranks.select("node", "rank")
-    if k is not None:
-        df = df.orderBy(*_order()).limit(k)
-    df.repartition(1).sortWithinPartitions(*_order()).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df = df.orderBy(*_order()).limit(k) if k is not None else df.orderBy(*_order())
+    df.write.options(**CSV_OPTIONS | {"header": "false"}).csv(parts)
+    # Replaces an earlier output and leaves one file, which holds the header alone.
+    (spark.createDataFrame([], RANK_SCHEMA).coalesce(1)
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    header = fs.part_files(spark, path)
+    fs.join_files(spark, header + fs.part_files(spark, parts), f"{path.rstrip('/')}/part-00000.csv")
+    for own in (*header, parts):
+        fs.delete_own(spark, own)
 
 
 def read_ranks_csv(spark: SparkSession, path: str) -> DataFrame:

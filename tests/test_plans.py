@@ -1,12 +1,17 @@
 """Plan shape: built-in expressions only, pruned scans, no repeated shuffles of the edges."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from frames import edges_df
 from linkrank.operators import ranking as R
+from linkrank.operators import sampling as S
+from linkrank.operators.triples import drop_comment_lines
 from linkrank.plans import graph_queries as gq
 from linkrank.plans import report_queries as rq
 from linkrank.plans import sample_queries as sq
+from linkrank.sources import fs, sinks, tables
 
 
 def formatted(df):
@@ -41,6 +46,40 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<source_file:string>" in plan
 
 
+def test_subjects_read_the_dump_at_most_twice(spark, data_dir, monkeypatch):
+    lines = tables.dump_lines(spark, f"{data_dir}/sf0.001")
+    marked = []
+    monkeypatch.setattr(S, "drop_comment_lines", lambda rows: marked.append(rows) or drop_comment_lines(rows))
+    plan = formatted(S.statement_subjects(lines))
+    assert len(marked) == 1  # one scan saves the marks, one more reads the lines that name a subject
+    assert len(re.findall(r"Location:[^\n]*dump_lines", plan)) == 1
+    marks = S.subject_marks(lines)
+    assert "dump_lines" not in formatted(S.line_subjects(marks))
+
+
+def test_single_csv_is_sorted_in_parallel(spark, scratch, monkeypatch):
+    joined = []
+    monkeypatch.setattr(fs, "delete_own", lambda spark, path: joined.append(path))
+    ranks = spark.range(20_000).select(F.concat(F.lit("n"), "id").alias("node"),
+                                       (F.col("id") % 977).cast("double").alias("rank"))
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        sinks.sink_single_csv(ranks, f"{scratch}/one")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    parts = fs.part_files(spark, joined[-1])
+    sizes = [spark.read.text(p).count() for p in parts]
+    assert len(sizes) > 1 and max(sizes) < 15_000 and sum(sizes) == 20_000
+    with open(f"{scratch}/one/part-00000.csv", encoding="utf-8") as file:
+        rows = [line.strip().split(",") for line in file]
+    assert rows[0] == ["node", "rank"]
+    assert rows[1:] == sorted(rows[1:], key=lambda r: (-float(r[1]), r[0])) and len(rows) == 20_001
+
+
 def test_copartitioned_round_does_not_shuffle_edges(spark):
     pairs = [(f"n{i}", f"n{(i * 7) % 50}") for i in range(50)] + [("hub", f"n{i}") for i in range(50)]
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
