@@ -44,6 +44,7 @@ from pyspark.sql import types as T
 from linkrank.functions.stats import BROADCAST_ROW_LIMIT, with_global_position
 from linkrank.session import checkpoint_dir
 from linkrank.sources import fs
+from linkrank.sources.buckets import read_buckets, write_buckets
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -182,6 +183,49 @@ def prepare_graph(edges: DataFrame, keys: Sequence[str] = (), strategy: str = "a
     return PreparedGraph(keys, ids_saved, laid, vertices, n_edges, n_vertices, strategy, n)
 
 
+_SAVED_EDGES = "s bigint, d bigint, deg double, split int"
+_SAVED_VERTICES = "vid bigint, nsplit int"
+
+
+def save_graph(graph: PreparedGraph, edges: DataFrame, path: str) -> None:
+    """Keep a laid-out graph in buckets under ``path``, for runs that go on later.
+
+    Graphs whose ``edges`` don't come from files are not kept: nothing would
+    tell whether a later run has the same ones.
+    """
+    spark, files = edges.sparkSession, edges.inputFiles()
+    if not files or fs.exists(spark, path):
+        return
+    write_buckets(graph.edges, f"{path}/edges", graph.partitions, ["s", "split"])
+    write_buckets(graph.vertices, f"{path}/vertices", graph.partitions, ["vid"])
+    # Written last, so a layout that was cut short is never used.
+    spark.createDataFrame(
+        [(fs.fingerprint(spark, files), graph.n_edges, graph.n_vertices, graph.strategy, graph.partitions)],
+        "files string, n_edges long, n_vertices long, strategy string, partitions int"
+    ).coalesce(1).write.parquet(f"{path}/about")
+
+
+def saved_graph(edges: DataFrame, keys: Sequence[str], ids_path: str, path: str) -> PreparedGraph | None:
+    """The graph that :func:`save_graph` kept, or None. ``edges`` are not computed.
+
+    A changed input file raises a ``ValueError``. The same files are taken to
+    give the same edges, so a run must be continued by the query that began it.
+    """
+    spark = edges.sparkSession
+    if not fs.committed(spark, f"{path}/about") or not fs.committed(spark, ids_path):
+        return None
+    about = spark.read.parquet(f"{path}/about").first()
+    if about["files"] != fs.fingerprint(spark, edges.inputFiles()):
+        raise ValueError("the input files changed since the run to resume; start it anew")
+    n = about["partitions"]
+    laid = read_buckets(spark, f"{path}/edges", _SAVED_EDGES, n, ["s", "split"])
+    vertices = read_buckets(spark, f"{path}/vertices", _SAVED_VERTICES, n, ["vid"])
+    laid, vertices = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (laid, vertices))
+    laid.count(), vertices.count()  # cached now, so that rounds are planned with their buckets
+    return PreparedGraph(list(keys), spark.read.parquet(ids_path), laid, vertices, about["n_edges"],
+                         about["n_vertices"], about["strategy"], n)
+
+
 def _partitions_for(spark: SparkSession, n_edges: int) -> int:
     """Partitions for the laid-out graph: they follow its edges, with at least one per core."""
     floor = min(spark.sparkContext.defaultParallelism,
@@ -268,6 +312,11 @@ class RankState:
         """Where the run's vertex-id dictionary is kept (hidden from the round reader)."""
         return f"{self.path}/_ids"
 
+    @property
+    def layout_path(self) -> str:
+        """Where the run's laid-out graph is kept."""
+        return f"{self.path}/_layout"
+
     def last_round(self, upto: int) -> int | None:
         """The highest round in 0..upto whose write was committed, or None."""
         for k in range(upto, -1, -1):
@@ -347,11 +396,17 @@ def pagerank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DA
     """(keys..., node, rank) after ``iterations`` rounds over distinct edges.
 
     ``keys`` rank several independent graphs at once (for example one per
-    shard); all graphs advance together in the same jobs.
+    shard); all graphs advance together in the same jobs. With ``state_path``
+    the rounds and the laid-out graph are kept there, and ``resume`` goes on
+    from them without computing ``edges`` again.
     """
     spark = edges.sparkSession
     state = RankState(spark, state_path, resume) if state_path else None
-    graph = prepare_graph(edges, keys, strategy, ids_path=state.ids_path if state else None)
+    graph = saved_graph(edges, keys, state.ids_path, state.layout_path) if state and resume else None
+    if graph is None:
+        graph = prepare_graph(edges, keys, strategy, ids_path=state.ids_path if state else None)
+        if state:
+            save_graph(graph, edges, state.layout_path)
     final, used = run_rounds(graph, iterations, damping, state=state, resume=resume)
     graph.release()
     if state is None:  # nobody can resume this run: only its last round is needed

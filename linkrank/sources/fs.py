@@ -6,6 +6,8 @@ disk), unlike Python's ``os`` module, which only sees the driver's disk.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,16 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def fingerprint(spark: SparkSession, files: list[str]) -> str:
+    """A digest of the files' names, sizes and times, which changes when one of them does."""
+    digest = hashlib.sha256()
+    for name in sorted(files):
+        fs, hpath = _fs_and_path(spark, name)
+        status = fs.getFileStatus(hpath)
+        digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def part_files(spark: SparkSession, folder: str) -> list[str]:
     """The files that a Spark write left in ``folder``, in the order of their partitions."""
     fs, hpath = _fs_and_path(spark, folder)

@@ -167,3 +167,21 @@ def test_approx_graph_size(spark):
     exact = G.graph_stats(e).first()
     assert abs(est["approx_edges"] - exact["num_links"]) <= 0.05 * exact["num_links"]
     assert abs(est["approx_vertices"] - exact["num_nodes"]) <= 0.05 * exact["num_nodes"]
+
+
+def test_a_resumed_run_does_not_compute_its_edges_again(spark, scratch):
+    pairs = [(f"n{i}", f"n{(i * 7) % 60}") for i in range(60)] + [("hub", f"n{i}") for i in range(60)]
+    edges_df(spark, pairs).write.parquet(f"{scratch}/edges")
+    edges = spark.read.parquet(f"{scratch}/edges")
+    R.pagerank(edges, 4, state_path=f"{scratch}/state", strategy="copartitioned")
+    unusable = edges.withColumn("src", F.raise_error(F.lit("computed again")).cast("string"))
+    got = ranks(R.pagerank(unusable, state_path=f"{scratch}/state", resume=True))
+    assert got == pytest.approx(ranks(R.pagerank(edges)))
+
+    kept = R.saved_graph(edges, [], f"{scratch}/state/run-0/_ids", f"{scratch}/state/run-0/_layout")
+    plan = kept.edges._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    kept.release()
+    edges_df(spark, [("x", "y")]).write.mode("append").parquet(f"{scratch}/edges")
+    with pytest.raises(ValueError, match="changed"):
+        R.pagerank(spark.read.parquet(f"{scratch}/edges"), state_path=f"{scratch}/state", resume=True)
