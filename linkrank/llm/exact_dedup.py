@@ -47,14 +47,14 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lost = verdict.where(~F.col("kept")).select(
         F.col(id_col).alias("lost_id"), F.col("text_sha256").alias("lost_text")).distinct()
     digest = F.sha2(F.coalesce(docs[text_col].cast("string"), F.lit("")), 256)
-    same = (docs[id_col].eqNullSafe(F.col("lost_id"))) & (digest == F.col("lost_text"))
+    same = docs[id_col].eqNullSafe(lost["lost_id"]) & (digest == lost["lost_text"])
     left = docs.join(few_or_shuffled(lost), same, "left_anti")
     # Rows repeated with the same id and text were all kept; one of each is left.
     again = (verdict.where("kept").groupBy(F.col(id_col).alias("again_id"), "text_sha256").count()
              .where("count > 1").select("again_id").distinct())
     if not again.take(1):
         return left
-    repeated = left[id_col].eqNullSafe(F.col("again_id"))
+    repeated = left[id_col].eqNullSafe(again["again_id"])
     again = few_or_shuffled(again)
     return left.join(again, repeated, "left_anti").union(
         left.join(again, repeated, "left_semi").dropDuplicates([id_col, text_col]))

@@ -220,4 +220,4 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     verdict = near_duplicates(docs, id_col, text_col)
     lost = save(verdict.groupBy(F.col(id_col).alias("lost_id")).agg(F.max("kept").alias("kept"))
                 .where(~F.col("kept")).select("lost_id"), "lost")
-    return docs.join(few_or_shuffled(lost), docs[id_col] == F.col("lost_id"), "left_anti")
+    return docs.join(few_or_shuffled(lost), docs[id_col] == lost["lost_id"], "left_anti")
