@@ -40,8 +40,10 @@ _BLANK = "[\\s\x0b\x1c-\x1f\x85\\p{Z}]"
 _NEAR_BLANKS = f"{_BLANK} {_BLANK}"
 # How lower-case word tokenizers split a text; what no part matches (white space) is dropped.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Punctuation at the end of a word.
-_WORD_END = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)(\x00|$)"
+# Punctuation at the end of a word, where no contraction can begin.
+_WORD_END = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?*%$&#)]+)(\x00|$)"
+# Plain words that are encoded as one text, which is faster than one by one.
+WORDS_TOGETHER = 256
 
 
 def _word_ids(path: str) -> bool:
@@ -90,9 +92,14 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ranked = _ranked(path)
         self.by_word = _word_ids(path)
+        if self.by_word:
+            vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+            ends = np.zeros(max(vocab.values()) + 1, bool)
+            ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+            self.ends_word = ends
         self._forget()
 
     def _forget(self) -> None:
@@ -107,9 +114,24 @@ class Encoder:
         size = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum())), size
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_ids`` for words of letters alone, whose last id marks their end."""
+        ids, _ = self._ids([" ".join(words[i: i + WORDS_TOGETHER])
+                            for i in range(0, len(words), WORDS_TOGETHER)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words) or (len(ids) and ends[-1] != len(ids)):
+            return self._ids(words)  # some letter isn't one to the tokenizer
+        return ids, np.diff(ends, prepend=0)
+
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces."""
-        ids, size = self._ids(pieces)
+        if self.by_word:
+            words = [p for p in pieces if p.isalpha()]
+            others = [p for p in pieces if not p.isalpha()]
+            pieces = words + others
+            ids, size = map(np.concatenate, zip(self._word_ids(words), self._ids(others), strict=True))
+        else:
+            ids, size = self._ids(pieces)
         at, used = len(self.known), self.used
         if at + len(size) >= len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros(len(self.ends) + len(size), np.int64)])
@@ -138,13 +160,15 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts, and where each text's ids begin (nulls are empty)."""
         column = column.fill_null("").cast(pa.large_string())
+        # The names of special tokens, and the mark for cuts, are left to the tokenizer itself.
+        if any(pc.any(pc.match_substring(column, name, ignore_case=name != "\x00")).as_py()
+               for name in (*self.special, "\x00")):
+            ids, size = self._ids(column.to_pylist())
+            return ids, np.concatenate([[0], np.cumsum(size)])
         if self.ranked:
             found = [self.ranked.encode_to_numpy(t, disallowed_special=()) for t in column.to_pylist()]
             return (np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.uint32),
                     np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]))
-        if pc.any(pc.match_substring(column, "\x00")).as_py():  # the mark itself is in use
-            ids, size = self._ids(column.to_pylist())
-            return ids, np.concatenate([[0], np.cumsum(size)])
         cut, offsets = self._cut(column)
         coded = cut.dictionary_encode()
         pieces = np.asarray(coded.dictionary).tolist()
