@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import save, texts
+from linkrank.llm.common import few_or_shuffled, save, texts
 from linkrank.llm.tokens import encoder, tokenizer_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -40,10 +40,16 @@ SHARD_TOKENS = 1 << 20
 FREQUENT = 1 << 14
 LEAST_COUNT = 8
 
+_SLOT_BITS = 20
+
 _HEAD = struct.Struct("<4s4Q")
 _MAGIC = b"RPG1"
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, frequent: int = FREQUENT, least: int = LEAST_COUNT
              ) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Alphabet size, rules (left and right symbols), expansion lengths, and the sequence.
@@ -54,6 +60,7 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT, least: int = LEAST_COUNT
     """
     alphabet = int(ids.max()) + 1 if len(ids) else 1
     sequence = ids.astype(np.uint64)
+    slot_rule = np.zeros(1 << _SLOT_BITS, np.int64)
     rules, sizes = np.zeros((0, 2), np.uint32), np.ones(0, np.int64)
     while len(sequence) > 1:
         pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
@@ -63,7 +70,14 @@ def compress(ids: np.ndarray, frequent: int = FREQUENT, least: int = LEAST_COUNT
         new = ordered[cuts[counts >= max(least, len(ids) // frequent)]]
         if not len(new):
             break
-        rule = np.minimum(np.searchsorted(new, pairs), len(new) - 1)
+        # Rules are looked up by a hash of their pair. Where two pairs share a slot, the
+        # other one stays frequent and is replaced in the next round.
+        slots = _slot(new)
+        slot_rule[slots] = np.arange(len(new))
+        new = new[slot_rule[slots] == np.arange(len(new))]
+        slot_rule[_slot(new)] = np.arange(len(new))
+        rule = slot_rule[_slot(pairs)]
+        rule[rule >= len(new)] = 0  # a slot of an earlier round
         hit = np.flatnonzero(new[rule] == pairs)
         run = np.concatenate([[True], hit[1:] != hit[:-1] + 1])  # in a run, every second one
         first = np.maximum.accumulate(np.where(run, np.arange(len(hit)), 0))
@@ -109,23 +123,33 @@ class Shard:
         self.sizes = np.concatenate([[1], take("<u4", rules)]).astype(np.int64)
         self.symbols = take("<u4", symbols).astype(np.int64)
         self.places = np.concatenate([[0], np.cumsum(self._size(self.symbols))])
+        self.expanded, self.begins = self._expand()
 
     def _size(self, symbols: np.ndarray) -> np.ndarray:
         return self.sizes[np.maximum(symbols - self.alphabet + 1, 0)]
 
+    def _expand(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all symbols, one after the other, and where each symbol's begin."""
+        sizes = self.sizes[1:]
+        begins = np.concatenate([np.arange(self.alphabet), self.alphabet + np.cumsum(sizes) - sizes])
+        ids = np.empty(self.alphabet + sizes.sum(), np.uint32)
+        ids[:self.alphabet] = np.arange(self.alphabet)
+        for rule, (left, right) in enumerate(self.rules.T.tolist(), self.alphabet):
+            at = begins[rule]
+            for side in (left, right):  # both are older than the rule
+                n = self.sizes[max(side - self.alphabet + 1, 0)]
+                ids[at: at + n] = ids[begins[side]: begins[side] + n]
+                at += n
+        return ids, begins
+
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to ``stop``, without decoding those before."""
         a = int(np.searchsorted(self.places, start, "right")) - 1
         b = int(np.searchsorted(self.places, stop, "left"))
-        found = self.symbols[a:b]
-        while len(found) and (found >= self.alphabet).any():
-            rule = found - self.alphabet
-            wide = rule >= 0
-            at = np.arange(len(found)) + np.concatenate([[0], np.cumsum(wide)[:-1]])
-            out = np.empty(len(found) + int(wide.sum()), np.int64)
-            out[at] = np.where(wide, self.rules[0][np.maximum(rule, 0)], found)
-            out[at[wide] + 1] = self.rules[1][rule[wide]]
-            found = out
+        symbols = self.symbols[a:b]
+        size = self._size(symbols)
+        before = np.cumsum(size) - size
+        found = self.expanded[np.arange(size.sum()) + np.repeat(self.begins[symbols] - before, size)]
         skip = start - int(self.places[a]) if len(found) else 0
         return found[skip: skip + stop - start].astype(np.uint32)
 
@@ -203,6 +227,6 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
     # One row per shard, of a million ids each.
     starts = files.select("part", "number", F.coalesce(F.sum("tokens").over(before), F.lit(0))
                           .alias("start"))
-    return (files.join(starts, ["part", "number"]).select("payload", "start")
+    return (files.join(few_or_shuffled(starts), ["part", "number"]).select("payload", "start")
             .mapInArrow(_read, "id long, start long, n_tokens long, ids_crc32 long")
             .withColumnRenamed("id", id_col))
