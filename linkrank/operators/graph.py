@@ -7,11 +7,15 @@ task before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.hashing import md5_bucket
+from linkrank.functions.stats import reliable
+
 
 def distinct_edges(pairs: DataFrame) -> DataFrame:
     """Collapse parallel edges; self-loops are kept."""
@@ -108,3 +112,35 @@ def approx_graph_size(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return both.agg(
         F.approx_count_distinct("e", rsd).cast("long").alias("approx_edges"),
         F.approx_count_distinct("n", rsd).cast("long").alias("approx_vertices"))
+
+
+def edge_layouts(edges: DataFrame, partitions: int = 100) -> DataFrame:
+    """Compare ways to spread a distinct edge table over a square number of partitions.
+
+    The layouts deal an edge by a hash of its source, of its target, of both
+    together (``pair``), or by one hash for the row and one for the column of a
+    square (``grid``). One row per layout: ``max_edges`` in its fullest
+    partition; ``skew``, how many times the average that is; ``page_copies``,
+    the pages that the edges of each partition touch, summed; and
+    ``copies_per_page``. More copies mean more ranks to send in each round.
+    An empty table gives no rows.
+    """
+    side = math.isqrt(partitions)
+    if side * side != partitions:
+        raise ValueError("the number of partitions must be a square")
+    src, dst = F.col("src"), F.col("dst")
+    places = {"source": md5_bucket(src, partitions), "target": md5_bucket(dst, partitions),
+              "pair": md5_bucket(F.concat(src, F.lit(">"), dst), partitions),
+              "grid": side * md5_bucket(src, side) + md5_bucket(dst, side)}
+    edges = reliable(edges.select("src", "dst"))
+    n_edges, n_pages = edges.count(), vertex_set(edges).count()
+    dealt = edges.select("src", "dst", F.explode(F.array(
+        *[F.struct(F.lit(name).alias("layout"), place.alias("part")) for name, place in places.items()]
+    )).alias("at")).select("at.layout", "at.part", "src", "dst")
+    fullest = (dealt.groupBy("layout", "part").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("layout").agg(F.max("n").alias("max_edges")))
+    copies = (dealt.select("layout", "part", F.explode(F.array("src", "dst")).alias("node")).distinct()
+              .groupBy("layout").agg(F.count(F.lit(1)).alias("page_copies")))
+    return fullest.join(copies, "layout").select(  # without edges, there is nothing to divide
+        "layout", "max_edges", (F.col("max_edges") / F.lit(n_edges / partitions)).alias("skew"),
+        "page_copies", (F.col("page_copies") / F.lit(float(n_pages))).alias("copies_per_page"))

@@ -1,11 +1,12 @@
-"""DuckDB SQL stating how many central pages a sample's ranking finds.
+"""DuckDB SQL stating the results of the queries that help to choose how to rank.
 
-Every sample, and the whole dump under the rate 2, is ranked as its own graph.
+For the sample fidelity, every sample, and the whole dump under the rate 2, is
+ranked as its own graph.
 """
 
 from __future__ import annotations
 
-from linkrank.plans.graph_sql import LINK, SEARCH, pagerank_sql
+from linkrank.plans.graph_sql import EDGES, LINK, SEARCH, pagerank_sql
 from linkrank.plans.sample_sql import SUBJECTS, md5_mod
 
 _LINES = f"""
@@ -35,3 +36,19 @@ SELECT rate::DOUBLE AS rate,
        coalesce(n, 0) / nullif((SELECT count(*) FROM tops WHERE rate = 2), 0) AS found_share
 FROM (VALUES (0.1), (0.25), (0.5), (1.0)) r(rate) LEFT JOIN shared USING (rate)
 """
+_DEALT = " UNION ALL ".join(
+    f"SELECT '{layout}' AS layout, {part} AS part, src, dst FROM e" for layout, part in (
+        ("source", md5_mod("src", 100)), ("target", md5_mod("dst", 100)),
+        ("pair", md5_mod("src || '>' || dst", 100)),
+        ("grid", f"10 * {md5_mod('src', 10)} + {md5_mod('dst', 10)}")))
+EDGE_LAYOUTS = f"""
+WITH e AS MATERIALIZED ({EDGES}), d AS MATERIALIZED ({_DEALT}),
+f AS (SELECT layout, max(n) AS max_edges FROM
+      (SELECT layout, part, count(*) AS n FROM d GROUP BY ALL) GROUP BY layout),
+c AS (SELECT layout, count(*) AS page_copies FROM
+      (SELECT layout, part, src FROM d UNION SELECT layout, part, dst FROM d) GROUP BY layout)
+SELECT layout, max_edges::BIGINT AS max_edges,
+       max_edges / ((SELECT count(*) FROM e) / 100) AS skew, page_copies::BIGINT AS page_copies,
+       page_copies / (SELECT count(*) FROM (SELECT src FROM e UNION SELECT dst FROM e)) AS copies_per_page
+FROM f JOIN c USING (layout)
+"""

@@ -3,9 +3,10 @@
 All rankings, run records and dump lines are made up for the tests.
 """
 
+import hashlib
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import duckdb
@@ -13,11 +14,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frames import lines_df
+from frames import edges_df, lines_df
 from linkrank.functions.decimals import WHOLE, fixed, quotient, root_quotient
+from linkrank.operators import graph as G
 from linkrank.operators import runs as U
 from linkrank.operators.convergence import rounds_until_settled
 from linkrank.operators.rankings import recover_rankings, scan_rank_csv
+from linkrank.plans import rank_job
 from linkrank.plans import report_queries as rq
 from linkrank.plans import sizing_queries as z
 from linkrank.plans import sizing_sql
@@ -194,3 +197,30 @@ def test_usable_rows_are_recovered_unchanged(spark, data_dir, scratch, folder):
               .collect()}
     assert usable < set(recovered) and len(set(recovered)) == len(recovered)
     assert spark.read.parquet(f"{scratch}/rows").where("not usable and problem is null").count() == 0
+
+
+def test_edge_layouts_of_a_small_graph(spark):
+    rows = {r.layout: r for r in G.edge_layouts(edges_df(spark, SIX)).collect()}
+    assert {k: r.page_copies for k, r in rows.items()} == {"source": 10, "target": 11, "pair": 13, "grid": 10}
+    fullest = max(Counter(int(hashlib.md5(a.encode()).hexdigest(), 16) % 100 for a, _ in SIX).values())
+    assert rows["source"].max_edges == fullest
+    assert rows["source"].skew == pytest.approx(100 * fullest / 7)
+    assert rows["pair"].copies_per_page == pytest.approx(13 / 6)
+    assert G.edge_layouts(edges_df(spark, SIX).limit(0)).collect() == []
+
+
+def test_edge_layouts_match_sql(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW dump_lines AS SELECT * FROM read_parquet('{folder}/dump_lines.parquet')")
+    found = sorted(map(tuple, z.compare_edge_layouts_job(spark, folder).collect()))
+    assert found == [(*r[:2], pytest.approx(r[2]), r[3], pytest.approx(r[4]))
+                     for r in sorted(con.execute(sizing_sql.EDGE_LAYOUTS).fetchall())]
+
+
+def test_the_anchored_job_ranks_only_triples_that_start_their_line(spark, scratch):
+    links = [f"<http://x/A> <{LINK}> <http://x/B> .", f"  <http://x/A> <{LINK}> <http://x/C> .",
+             f"# <http://x/A> <{LINK}> <http://x/D> ."]
+    lines_df(spark, links).write.parquet(f"{scratch}/dump_lines.parquet")
+    assert {r.node for r in rank_job.rank_links_anchored_job(spark, scratch).collect()} == {"A", "B"}
+    assert {r.node for r in rank_job.rank_links_job(spark, scratch).collect()} == {"A", "B", "C", "D"}
