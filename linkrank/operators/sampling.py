@@ -49,8 +49,11 @@ def subject_marks(lines: DataFrame) -> DataFrame:
     return spark.read.schema(marks.schema).parquet(path)
 
 
-def _carried(marks: DataFrame, block_lines: int) -> DataFrame:
-    """(file, line_no, value, subject) of the lines that don't name their subject."""
+def carried_subjects(marks: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(file, line_no, value, subject) of the lines that don't name their subject.
+
+    The subject is null for lines before the first statement of their file.
+    """
     blk = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
     marked = marks.withColumn("_blk", blk)
     in_block = Window.partitionBy("file", "_blk").orderBy("line_no").rowsBetween(
@@ -65,14 +68,14 @@ def _carried(marks: DataFrame, block_lines: int) -> DataFrame:
     carry = blocks.select("file", "_blk",
                           F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     return (local.join(carry, ["file", "_blk"], "left")
-            .select("file", "line_no", "value", F.coalesce("_local", "_carry").alias("subject"))
-            .where(F.col("subject").isNotNull()))
+            .select("file", "line_no", "value", F.coalesce("_local", "_carry").alias("subject")))
 
 
 def line_subjects(marks: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """(file, line_no, subject) for every statement line, from :func:`subject_marks` alone."""
     heads = marks.where(F.col("subject").isNotNull()).select("file", "line_no", "subject")
-    return heads.unionByName(_carried(marks, block_lines).drop("value"))
+    rest = carried_subjects(marks, block_lines).where(F.col("subject").isNotNull())
+    return heads.unionByName(rest.drop("value"))
 
 
 def statement_subjects(lines: DataFrame, block_lines: int = BLOCK_LINES,
@@ -89,7 +92,8 @@ def statement_subjects(lines: DataFrame, block_lines: int = BLOCK_LINES,
     v = F.col("value")
     heads = lines.where(v.startswith("<")).select(
         "file", "line_no", "value", text.strip_angle(text.first_token(v)).alias("subject"))
-    return heads.unionByName(_carried(marks, block_lines))
+    return heads.unionByName(
+        carried_subjects(marks, block_lines).where(F.col("subject").isNotNull()))
 
 
 def hash_bucket(subjects: DataFrame, mods: Sequence[int] = (10, 100)) -> DataFrame:

@@ -100,6 +100,40 @@ def classify_lines(spark: SparkSession, tables_dir: str,
     return labelled.select("file", "line_no", "kind")
 
 
+def repair_dump(lines: DataFrame, output_path: str) -> DataFrame:
+    """Write a dump's distinct triples, one clean line each; return them.
+
+    ``<output>/triples`` holds text lines ``<subject> <predicate> <object> .``,
+    which every parser reads alike, and ``<output>/quarantine`` (Parquet) the
+    lines that give no triple, with the reason. Links whose subject stands on
+    an earlier line are restored.
+    """
+    from linkrank.operators.repair import line_triples
+    from linkrank.session import scratch_path
+
+    spark, base = lines.sparkSession, output_path.rstrip("/")
+    found = line_triples(lines)
+    # The text is kept for the quarantine alone; both outputs come from one pass.
+    parsed = scratch_path(spark, "line-triples")
+    lost = F.col("problem").isNotNull()
+    (found.withColumns({c: F.when(lost, F.col(c)) for c in ("file", "line_no", "value")})
+     .write.parquet(parsed))
+    rows = spark.read.schema(found.schema).parquet(parsed)
+    (rows.where(lost).select("file", "line_no", "value", "problem")
+     .write.mode("overwrite").parquet(f"{base}/quarantine"))
+    triples = rows.where(~lost).select("subject", "predicate", "object").distinct()
+    triples.select(F.format_string("<%s> <%s> <%s> .", "subject", "predicate", "object").alias("value")
+                   ).write.mode("overwrite").text(f"{base}/triples")
+    return triples
+
+
+def repair_dump_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The dump's distinct triples, with those restored that line-by-line parsers lose."""
+    from linkrank.session import scratch_path
+
+    return repair_dump(_lines(spark, tables_dir), output_path or scratch_path(spark, "repaired-dump"))
+
+
 def dump_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump file: arrival facts and what its lines contribute.
 

@@ -116,3 +116,18 @@ SELECT f.file, f.lang, f.codec, f.modified_at,
        coalesce(subjects, 0)::BIGINT AS subjects
 FROM dump_files f LEFT JOIN per USING (file) LEFT JOIN subj USING (file)
 """
+_TERM = "<([^>]+)>"
+REPAIR_DUMP = f"""
+WITH l AS (SELECT d.value, s.subject FROM dump_lines d
+           LEFT JOIN ({SUBJECTS}) s ON s.file = d.file AND s.line_no = d.line_no
+           WHERE NOT starts_with(d.value, '#')),
+t AS (SELECT subject,
+        regexp_extract(value, '^[{UNICODE_WS}]*{_TERM}[{UNICODE_WS}]+{_TERM}[{UNICODE_WS}]+{_TERM}',
+                       ['s', 'p', 'o']) AS a,
+        regexp_extract(value, '^[{UNICODE_WS}]+{_TERM}[{UNICODE_WS}]+{_TERM}[{UNICODE_WS}.;,]*$',
+                       ['p', 'o']) AS b FROM l)
+SELECT a.s AS subject, a.p AS predicate, a.o AS object FROM t WHERE a.s <> ''
+UNION
+SELECT subject, b.p, b.o FROM t
+WHERE a.s = '' AND b.p <> '' AND subject <> '' AND NOT contains(subject, '>')
+"""

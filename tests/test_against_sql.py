@@ -36,7 +36,7 @@ CASES = [
     (sq.shard_sizes, s.SHARD_SIZES), (sq.sample_rate_curve, s.SAMPLE_RATE_CURVE),
     (sq.sink_subject_shards, s.SINK_SUBJECT_SHARDS), (sq.sample_shard_job, s.SAMPLE_SHARD_JOB),
     (sq.shard_then_rank, s.SHARD_THEN_RANK), (sq.rank_each_shard, s.RANK_EACH_SHARD),
-    (gq.dump_file_profile, s.DUMP_FILE_PROFILE), (sq.shard_graph_profile, s.SHARD_GRAPH_PROFILE),
+    (gq.repair_dump_job, s.REPAIR_DUMP), (gq.dump_file_profile, s.DUMP_FILE_PROFILE), (sq.shard_graph_profile, s.SHARD_GRAPH_PROFILE),
     (rq.scan_run_metadata, r.SCAN_RUN_METADATA), (rq.run_group_key, r.RUN_GROUP_KEY),
     (rq.run_summary, r.RUN_SUMMARY), (rq.summarise_runs_job, r.SUMMARISE_RUNS_JOB),
     (rq.run_metric_stats, r.RUN_METRIC_STATS), (rq.iteration_stats, r.ITERATION_STATS),

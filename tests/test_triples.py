@@ -1,5 +1,6 @@
 from frames import lines_df
 from linkrank.operators import triples as P
+from linkrank.plans import graph_queries
 
 NBSP = " "
 # Made-up dump lines covering the parser cases: plain, indented, commented,
@@ -86,3 +87,19 @@ def test_funnel_counts_repeats(spark):
 def test_preview_cuts_by_code_point(spark):
     row = P.preview_rows(lines_df(spark, ["é" * 150]), n=1, width=100).first()
     assert row["preview"] == "é" * 100
+
+
+def test_triples_are_restored_from_continuation_lines(spark, scratch):
+    # made-up statements, some of them broken on purpose
+    values = ["  <p0> <o0> .", "<s> <p> <o> ;", "\t<p2>\u00a0<o2> ;", "  <p3> <o3> . x", "# <a> <b> <c> .", "",
+              " <x> <y> <z> more", "_:b <p> <o> .", "<s>x> <p> \"text\" ;", "  <p4> <o4> .", "<s> <p> <o> ."]
+    got = graph_queries.repair_dump(lines_df(spark, values), scratch)
+    assert sorted(map(tuple, got.collect())) == [("s", "p", "o"), ("s", "p2", "o2"), ("x", "y", "z")]
+    lost = {r.line_no: r.problem for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert lost == {1: "no_subject", 4: "not_a_triple", 8: "not_a_triple", 9: "not_a_triple",
+                    10: "no_subject"}
+    clean = spark.read.text(f"{scratch}/triples")
+    for anchored in (False, True):
+        again = P.parse_triples(clean.selectExpr("'f' as file", "1L as line_no", "value"), anchored)
+        assert sorted(map(tuple, again.select("subject", "predicate", "object").collect())) == sorted(
+            map(tuple, got.collect()))
