@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.common import save
 
-# A site's tree is used once it merges this many different pages.
-LEAST_PAGES = 8
+# A place is judged if this share of its site's different pages has it, and two at least.
+LEAST_SHARE = 0.1
 LEAST_IMPORTANCE = 0.2
 # Places of low importance that may be broadcast, after they were counted.
 BROADCAST_PLACES = 100_000
@@ -56,6 +56,8 @@ _FURNITURE_WORDS = frozenset(
     "banner cookie cookies consent gdpr notice popup modal newsletter subscribe sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies respond share "
     "sharing social related recommended widget pagination login signup search".split())
+# Of these, the words that hold for any amount of text.
+_COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 _PAGE_HEADER = frozenset(["header", "masthead"])
 
 
@@ -85,7 +87,9 @@ def parse(source: str) -> Page:
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag or tag in _VOID:
-            if tag in ("br", "hr"):
+            if tag == "hr":
+                end_block()
+            elif tag == "br":
                 text.append(" ")
             continue
         names = frozenset()
@@ -133,7 +137,9 @@ def main_text(page: Page, furniture: frozenset[int] = frozenset()) -> str:
     """The text blocks that belong to the article, one to a line.
 
     ``furniture`` are places that the site's tree found unimportant. They are
-    removed unless they hold the article or are a single text block of it.
+    removed unless they hold the article or are a single text block of it. A
+    class such as "share-enabled" doesn't remove an element that has most of
+    the article's text.
     """
     size = len(page.tag)
     holds, inside = [False] * size, [False] * size
@@ -144,9 +150,17 @@ def main_text(page: Page, furniture: frozenset[int] = frozenset()) -> str:
             while up > 0 and not holds[up]:
                 holds[up], up = True, page.parent[up]
     has_main, out = any(inside), [False] * size
+    held = [0] * size  # characters of article text in each element
+    for node, text in page.blocks:
+        if inside[node]:
+            held[0] += len(text)
+            while node > 0:
+                held[node] += len(text)
+                node = page.parent[node]
     for i in range(1, size):
         tag, names = page.tag[i], page.names[i]
-        own = tag in _FURNITURE or bool(names & _FURNITURE_WORDS)
+        telling = _COMMENT_WORDS if 2 * held[i] > held[0] else _FURNITURE_WORDS
+        own = tag in _FURNITURE or bool(names & telling)
         own |= not inside[i] and (tag == "header" or bool(names & _PAGE_HEADER))
         own |= page.place[i] in furniture and not (inside[i] and tag in _TEXT_BLOCKS)
         out[i] = out[page.parent[i]] or (own and not holds[i] and tag not in _MAIN | _ROOTS)
@@ -183,7 +197,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "url", "text"])
 
 
-def unimportant_places(pages: DataFrame, least_pages: int = LEAST_PAGES,
+def unimportant_places(pages: DataFrame, least_share: float = LEAST_SHARE,
                        least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
     """Places of each site's style tree whose layout and content hardly vary.
 
@@ -194,14 +208,18 @@ def unimportant_places(pages: DataFrame, least_pages: int = LEAST_PAGES,
         _places, "site string, place long, page long, layout long, content long").distinct(),
         "places")
 
+    sites = seen.select("site", "page").distinct().groupBy("site").agg(
+        F.count(F.lit(1)).alias("site_pages"))
+
     def entropy(column: str) -> DataFrame:
         counts = seen.groupBy("site", "place", column).agg(F.count(F.lit(1)).alias("n"))
         return counts.groupBy("site", "place").agg(
             F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spread")
-        ).where(F.col("pages") >= least_pages).select(
-            "site", "place", (1 - F.col("spread") / F.col("pages") / F.log("pages")).alias(column))
+        ).where("pages > 1").select(
+            "site", "place", "pages", (1 - F.col("spread") / F.col("pages") / F.log("pages")).alias(column))
 
-    return entropy("layout").join(entropy("content"), ["site", "place"]).where(
+    return entropy("layout").join(entropy("content").drop("pages"), ["site", "place"]).join(
+        sites, "site").where(F.col("pages") >= least_share * F.col("site_pages")).where(
         1 - (1 - F.col("layout")) * (1 - F.col("content")) < least_importance
     ).select("site", "place")
 

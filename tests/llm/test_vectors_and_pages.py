@@ -56,3 +56,24 @@ def test_article_markup_decides():
     html = ("<article><header><h1>Head &amp; x</h1></header><p>One  two<br>three<p>Four <b>bold</p>"
             "<aside>side</aside><ul><li>a<li>b</ul><script>var x='</p>'</script></article><p>after")
     assert page_text.main_text(page_text.parse(html)) == "Head & x\nOne two three\nFour bold\na\nb"
+
+
+def test_class_words_leave_article_text_alone():
+    page = "<article><h1>T</h1><div class='entry share-enabled'><p>body text</p></div></article>"
+    assert page_text.main_text(page_text.parse(page)) == "T\nbody text"
+    page = "<article><p>A long enough text</p><div class='share'><p>Post it</p></div></article>"
+    assert page_text.main_text(page_text.parse(page)) == "A long enough text"
+
+
+def test_rules_separate_blocks():
+    assert page_text.main_text(page_text.parse("<p>one<hr>two<br>three</p>")) == "one\ntwo three"
+
+
+def test_small_and_large_sites_follow_one_rule(spark):
+    def page(site, i):  # made-up pages without an <article>, with a box that all of them share
+        return (i, f"http://{site}/{i}", f"<div class=top><p>All pages say this</p></div>"
+                                         f"<div class=entry><p>Text {i} of its own</p></div>")
+    rows = [page("two.example", i) for i in range(2)] + [page("more.example", i) for i in range(2, 22)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {
+        i: f"Text {i} of its own" for i in range(22)}
