@@ -81,11 +81,34 @@ RULES = [
     ("Unlicense", ["unlicense"]),
     ("CC-{0}", ["cc"]),
     ("{0}", ["spdx-tag"]),
+    ("{0}", ["named"]),
+    ("{0}", ["heading"]),
 ]
 
+# Names of licences in normalised sentences that grant one; {0} stands for the number or terms.
+_VERSION = r"(?: licen[sc]e)?(?: version| v)? ?v?([1-4])(?:\.0)?(?: only| or later)?"
+NAMES = [(licence, re.compile(rf"\b(?:{pattern})(?![a-z0-9])")) for licence, pattern in (
+    ("MIT", r"mit"),
+    ("Apache-{0}.0", r"apache(?: software)?" + _VERSION),
+    ("AGPL-{0}.0", r"(?:affero general public|agpl)" + _VERSION),
+    ("LGPL-{0}.0", r"(?:lesser general public|lgpl)" + _VERSION),
+    ("GPL-{0}.0", r"(?:(?<!affero )(?<!lesser )general public|gpl)" + _VERSION),
+    ("MPL-{0}.0", r"(?:mozilla public|mpl)" + _VERSION),
+    ("EPL-{0}.0", r"(?:eclipse public|epl)" + _VERSION),
+    ("BSD-{0}-Clause", r"([0-4]) clause bsd|bsd ([0-4]) clause"),
+    ("BSD", r"(?<!clause )bsd(?! [0-4] clause)"),
+    ("ISC", r"isc"),
+    ("CC-{0}", r"(?:cc|creative commons) ((?:by|attribution|zero|0)(?: nc| nd| sa| non ?commercial"
+               r"| no ?deriv(?:ative)?s| share ?alike)*(?: [1-4]\.[05])?)"))]
+_GRANT = re.compile(r"\b(?:licen[sc]ed|released|distributed|available|published|offered)\b.*?\bunder\b")
+# Titles of licence texts: a name above a copyright line, or above its version.
+_HEADING = re.compile(r"^[^\w\n]*(?:the )?(?P<name>mit|isc|bsd(?: [0-4]-clause)?) licen[sc]e\W*\n\s*copyright\b"
+                      r"|^[^\w\n]*(?P<gnu>gnu (?:affero |lesser )?general public|eclipse public|mozilla public)"
+                      r" licen[sc]e\W*\s(?:- )?v(?:ersion|\.)? ?(?P<version>[1-4])\b", re.I | re.M)
+
 # Every known sentence has one of these; texts without them are not cut into sentences.
 _HINT = re.compile(r"licen[sc]e|permission|redistribut|provided|endorse|free\W+and\W+unencumbered"
-                   r"|creative\W+commons|under\W+(?:(?:an?|the)\W+)?cc", re.I)
+                   r"|creative\W+commons|under\W+(?:(?:an?|the)\W+)?(?:cc|mit|[al]?gpl|bsd|apache|mpl|epl)", re.I)
 # A full stop within a number or after "v" ends no sentence; a line without words does.
 _SENTENCE = re.compile(r"(?:[^.!?\n]|\.(?=\w)|(?<=\b[vV])\.(?=\s*\d)|\n(?=[^\w\n]*\w))+")
 _LINE = re.compile(r"[^\n]+")
@@ -104,13 +127,37 @@ def sentence_id(sentence: str) -> tuple[str, str] | None:
         found = pattern.fullmatch(plain)
         if found:
             detail = next((g for g in found.groups() if g), "").strip()
-            if name == "cc":
-                for long, short in _TERMS:
-                    detail = long.sub(short, detail)
-            return name, detail.upper().replace(" ", "-")
+            return name, _short_terms(detail) if name == "cc" else detail.upper().replace(" ", "-")
     return None
 
 
+def _short_terms(detail: str) -> str:
+    for long, short in _TERMS:
+        detail = long.sub(short, detail)
+    return detail.strip().upper().replace(" ", "-")
+
+
+def named_licences(sentence: str) -> list[str]:
+    """Licences that a sentence of free wording puts something under, in order."""
+    plain = _OTHER.sub(" ", sentence.lower()).strip(" .")
+    grant = _GRANT.search(plain)
+    if not grant or re.search(r"\bnot\b", plain):
+        return []
+    found = [(m.start(), licence.format(_short_terms(next((g for g in m.groups() if g), ""))))
+             for licence, pattern in NAMES for m in pattern.finditer(plain, grant.end())]
+    return list(dict.fromkeys(licence for _, licence in sorted(found)))
+
+
+def _heading(found: re.Match) -> str:
+    """Licence that a title names."""
+    if found["name"]:
+        name = found["name"].upper()
+        return name.replace(" ", "-").replace("CLAUSE", "Clause")
+    words = found["gnu"].lower().replace("gnu ", "").split()
+    initials = "".join(w[0] for w in words).upper() + "L"
+    return f"{initials}-{found['version']}.0"
+
+
 def known_sentences(text: str) -> list[tuple[int, int, str, str]]:
     """Begin, end, identifier and detail of each licence sentence of a text."""
     if not _HINT.search(text):
@@ -123,7 +170,13 @@ def known_sentences(text: str) -> list[tuple[int, int, str, str]]:
                 if not any(begin < f[1] and f[0] < m.end() and f[2] == known[0]
                            for f in found.values()):  # a numbered line holds its sentence
                     found.setdefault(begin, (begin, m.end(), *known))
-    return sorted(found.values())
+    out = list(found.values())
+    for m in _SENTENCE.finditer(text):  # wording that no pattern knows, but that names licences
+        if _HINT.search(m[0]) and not any(m.start() < f[1] and f[0] < m.end() for f in found.values()):
+            begin = m.start() + len(m[0]) - len(m[0].lstrip())
+            out += [(begin, m.end(), "named", licence) for licence in named_licences(m[0])]
+    out += [(m.start(), m.end(), "heading", _heading(m)) for m in _HEADING.finditer(text)]
+    return sorted(out, key=lambda f: f[:2])
 
 
 def match_rules(found: list[tuple[int, int, str, str]]) -> list[tuple[str, int, int]]:
@@ -136,7 +189,10 @@ def match_rules(found: list[tuple[int, int, str, str]]) -> list[tuple[str, int,
             if ids == rule and (best is None or len(rule) > best[0]):
                 best = len(rule), licence.format(found[at][3])
         if best:
-            out.append((best[1], found[at][0], found[at + best[0] - 1][1]))
+            begin = found[at][0]
+            if out and out[-1][0] == best[1] and found[at - 1][2] == "heading":
+                begin = out.pop()[1]  # the title belongs to the licence's text
+            out.append((best[1], begin, found[at + best[0] - 1][1]))
         at += best[0] if best else 1
     return out
 
