@@ -22,8 +22,10 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
 SEED = 17
-# Words that the dynamic programme may have to fill exactly.
-EXACT_WORDS = 1 << 15
+# The dynamic programme fills the words of this many of the longest documents, in at most so many
+# steps; where these are more than a word long, it runs again on what they leave.
+LONGEST_DOCUMENTS = 4
+STEPS = 1 << 18
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE,
@@ -63,7 +65,8 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     """How many documents of each length to take so that their words come to ``budget``.
 
     The sum is exact if the last documents can be combined to it, else the
-    closest below it that they reach.
+    closest below it that they reach. What is filled by combining is at least
+    as much as the few longest documents hold, so none of these blocks a fit.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
@@ -71,36 +74,51 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
     left = budget - int((taken * lengths).sum())
     order = np.argsort(-lengths, kind="stable")
-    for i in order:  # long documents first, until the exact part can close the rest
-        if left <= EXACT_WORDS:
+    room = LONGEST_DOCUMENTS * int(lengths.max())
+    for i in order:  # long documents first, until combining can close the rest
+        more = min(int(counts[i] - taken[i]), max(left - room, 0) // max(int(lengths[i]), 1))
+        taken[i] += more
+        left -= more * int(lengths[i])
+    while left > 0:
+        step = -(-left // STEPS)
+        more = _combine(-(-lengths // step), counts - taken, left // step, order)
+        words = int((more * lengths).sum())
+        taken += more
+        left -= words
+        if step == 1 or not words:
             break
+    for i in order:  # rounding to steps may have left out a document that fits
         more = min(int(counts[i] - taken[i]), left // max(int(lengths[i]), 1))
         taken[i] += more
         left -= more * int(lengths[i])
-    if left <= 0 or left > EXACT_WORDS:
-        return taken
-    reached = np.zeros(left + 1, dtype=bool)
+    return taken
+
+
+def _combine(lengths: np.ndarray, spare: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
+    """Bounded knapsack: documents of each length whose sum is the largest up to ``budget``."""
+    taken = np.zeros(len(lengths), np.int64)
+    reached = np.zeros(budget + 1, dtype=bool)
     reached[0] = True
-    item_of = np.full(left + 1, -1, np.int64)  # the item that first reached a sum
+    item_of = np.full(budget + 1, -1, np.int64)  # the item that first reached a sum
     items: list[tuple[int, int]] = []
     for i in order:
-        length, spare = int(lengths[i]), int(counts[i] - taken[i])
-        spare = min(spare, left // length) if length else 0
+        length = int(lengths[i])
+        left = min(int(spare[i]), budget // length) if length else 0
         copies = 1
-        while spare and not reached[left]:  # 1, 2, 4, ... copies make every number up to spare
-            step = min(copies, spare)
-            spare, copies = spare - step, copies * 2
-            words = step * length
+        while left and not reached[budget]:  # 1, 2, 4, ... copies make every number up to spare
+            some = min(copies, left)
+            left, copies = left - some, copies * 2
+            words = some * length
             new = np.zeros_like(reached)
             new[words:] = reached[:-words] & ~reached[words:]
             item_of[new] = len(items)
             reached |= new
-            items.append((int(i), step))
+            items.append((int(i), some))
     at = int(np.flatnonzero(reached)[-1])
     while at:
-        i, step = items[item_of[at]]
-        taken[i] += step
-        at -= step * int(lengths[i])
+        i, some = items[item_of[at]]
+        taken[i] += some
+        at -= some * int(lengths[i])
     return taken
 
 
