@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators import connected
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.operators import triples as P
@@ -202,6 +203,11 @@ def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.graph_profile(_edges(spark, tables_dir))
 
 
+def connected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's group of connected pages, to see whether the dump falls apart."""
+    return connected.connected_pages(_edges(spark, tables_dir))
+
+
 def top_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most linked-to pages."""
     return G.top_in_degree(_edges(spark, tables_dir))
