@@ -46,17 +46,22 @@ class BatchTable:
 
 
 def run_available(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: str,
-                  process: Callable[[DataFrame, int], None], files_per_batch: int = 1) -> None:
-    """Process every file landed so far, oldest first, then stop.
+                  process: Callable[[DataFrame, int], None],
+                  files_per_batch: int | None = None) -> None:
+    """Process every file landed so far, then stop.
+
+    All of them make one batch, so that a backlog of many files costs one
+    comparison with the stored rows instead of one for each file.
+    ``files_per_batch`` cuts it into smaller batches, oldest files first.
 
     Progress lives in ``checkpoint``: a later call with the same checkpoint
     continues with the files that arrived since, and a batch cut short by a
     stop is replayed with the same id.
     """
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
-    query = (stream.writeStream.foreachBatch(lambda df, bid: process(df, int(bid)))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    query = (reader.parquet(landing).writeStream.foreachBatch(lambda df, bid: process(df, int(bid)))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

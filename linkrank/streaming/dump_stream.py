@@ -3,8 +3,8 @@
 Each dump file is landed as a Parquet dataset of its decoded lines ``(file,
 line_no, value)``, in as many parts as it needs, and then announced by a row
 ``(file, path)`` in a manifest folder. The jobs read the manifest as a stream,
-oldest row first, take each announced file in whole, and keep per-batch tables
-(see :mod:`batches`):
+take all files announced since the last batch in whole, and keep per-batch
+tables (see :mod:`batches`):
 
 * ``ingest_edges``: add the new distinct link edges to an edge table.
 * ``count_predicates``: keep per-predicate line and subject counts current.
@@ -17,6 +17,8 @@ nothing. Each file is processed whole, so statements never span batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,12 @@ KEPT = T.StructType(DUMP_LINES.fields + [T.StructField("subject", T.StringType()
 
 def announce(spark: SparkSession, manifest: str, file: str, path: str) -> None:
     """Tell the streams that all parts of a dump file have landed under ``path``."""
-    spark.createDataFrame([(file, path)], MANIFEST).coalesce(1).write.mode("append").parquet(manifest)
+    announce_all(spark, manifest, [(file, path)])
+
+
+def announce_all(spark: SparkSession, manifest: str, files: Sequence[tuple[str, str]]) -> None:
+    """Announce several dump files, given as (file, path), in one write."""
+    spark.createDataFrame(files, MANIFEST).coalesce(1).write.mode("append").parquet(manifest)
 
 
 def _new_lines(batch: DataFrame, log: BatchTable, batch_id: int) -> DataFrame:

@@ -53,6 +53,17 @@ def test_edge_stream_resumes_and_ignores_redelivery(spark, scratch):
     assert got.exceptAll(want).count() == 0
 
 
+def batches_of_a_backlog(spark, scratch, job, table):
+    for name, df in dump_files(spark):
+        land_dump(spark, df, scratch, name)
+    job(spark, f"{scratch}/manifest", f"{scratch}/out", f"{scratch}/ckpt")
+    return [x for x in os.listdir(f"{scratch}/out/{table}") if x.startswith("batch")]
+
+
+def test_edges_of_a_backlog_are_one_batch(spark, scratch):
+    assert batches_of_a_backlog(spark, scratch, dump_stream.ingest_edges, "edges") == ["batch_id=0"]
+
+
 def test_predicate_and_shard_streams(spark, scratch):
     landing = f"{scratch}/manifest"
     files = dump_files(spark)
