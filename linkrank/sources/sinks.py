@@ -91,11 +91,16 @@ def sink_single_csv(ranks: DataFrame, path: str, k: int | None = None) -> None:
 def read_ranks_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ranking CSV folder or file written by the sinks above.
 
-    ``multiLine`` lets a quoted name hold a line break; each part file is then
-    read by one task, and the writers produce one part file per partition.
+    A file is split across tasks, unless a quoted name somewhere holds a line
+    break: then ``multiLine`` is needed, which reads each file in one task.
+    Such a name leaves a line with an odd number of quotes.
     """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = spark.read.option("lineSep", "\n").text(path).where(
+        (quotes % 2 == 1) | line.contains("\r"))
     return spark.read.schema(RANK_SCHEMA).options(**CSV_OPTIONS).option(
-        "multiLine", "true").csv(path)
+        "multiLine", str(bool(broken.take(1))).lower()).csv(path)
 
 
 def sink_run_metadata(spark: SparkSession, record: dict, path: str) -> DataFrame:

@@ -19,6 +19,19 @@ from linkrank.sources.text import scan_text_lines
 ODD_NAMES = ["Paris,_Texas", 'a"b', "Dáil", "NA", "None", "x\ny"]
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    ranks = spark.range(20000).selectExpr("concat('page \"', id, '\", a') as node", "id / 7 as rank")
+    sinks.sink_single_csv(ranks, f"{scratch}/one")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = sinks.read_ranks_csv(spark, f"{scratch}/one")
+        assert back.rdd.getNumPartitions() > 3
+        assert back.exceptAll(ranks).count() == 0 and back.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_round_trip_keeps_odd_names(spark, scratch):
     ranks = spark.createDataFrame([(n, 1.0 + i / 3) for i, n in enumerate(ODD_NAMES)], sinks.RANK_SCHEMA)
     sinks.sink_ranks_csv(ranks, f"{scratch}/folder")
