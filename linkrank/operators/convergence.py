@@ -18,6 +18,16 @@ from linkrank.session import scratch_path
 from linkrank.sources import fs
 
 
+def next_changes(graph: R.PreparedGraph, changes: DataFrame, damping: float) -> DataFrame:
+    """The changes (vid, nsplit, rank, graph) of the round after that of ``changes``.
+
+    All pages that link to a page belong to its graph, whose number goes along.
+    """
+    sums = R.sent_shares(graph, changes, "graph").groupBy("vid").agg(
+        (F.sum("share") * damping).alias("rank"), F.min("graph").alias("graph"))
+    return graph.vertices.join(sums, "vid").select("vid", "nsplit", "rank", "graph")
+
+
 def rounds_until_settled(edges: DataFrame, key: str, tolerance: float = 0.001,
                          damping: float = R.DAMPING) -> DataFrame:
     """(key, num_nodes, rounds) for each graph of a distinct edge table (key, src, dst).
@@ -36,11 +46,17 @@ def rounds_until_settled(edges: DataFrame, key: str, tolerance: float = 0.001,
     spark = edges.sparkSession
     graph = R.prepare_graph(edges, [key])
     sizes = {r[key]: r["n"] for r in graph.ids.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
-    rounds = dict.fromkeys(sizes, 0)
+    kind = graph.ids.schema[key].dataType.simpleString()
+    # Graphs go by numbers here: sums that carry a name along would have to sort all shares.
+    numbers = {k: n for n, k in enumerate(sizes)}
+    codes = spark.createDataFrame([(n, k) for k, n in numbers.items()], f"graph int, name {kind}")
+    of_graph = graph.ids.join(F.broadcast(codes), graph.ids[key].eqNullSafe(codes["name"])).select(
+        "vid", "graph")
+    rounds = dict.fromkeys(numbers.values(), 0)
     start = graph.vertices.select("vid", "nsplit", F.lit(1.0).alias("rank"))
     with R.planned_partitions(spark, graph.partitions):
-        changes = (R.rank_round(graph, start, damping).join(graph.ids.select("vid", key), "vid")
-                   .select("vid", "nsplit", (F.col("rank") - 1).alias("rank"), key))
+        changes = (R.rank_round(graph, start, damping).join(of_graph, "vid")
+                   .select("vid", "nsplit", (F.col("rank") - 1).alias("rank"), "graph"))
         at, earlier = 1, None
         while True:
             path = scratch_path(spark, "rank-changes")
@@ -49,21 +65,17 @@ def rounds_until_settled(edges: DataFrame, key: str, tolerance: float = 0.001,
                 fs.delete_own(spark, earlier)
             changes, earlier = spark.read.schema(changes.schema).parquet(path), path
             moving = []
-            for r in changes.groupBy(key).agg(F.max(F.abs("rank")).alias("most"),
-                                              F.sum(F.abs("rank")).alias("all")).collect():
+            for r in changes.groupBy("graph").agg(F.max(F.abs("rank")).alias("most"),
+                                                  F.sum(F.abs("rank")).alias("all")).collect():
                 if r["most"] > tolerance:
-                    rounds[r[key]] = at
+                    rounds[r["graph"]] = at
                 if r["all"] > tolerance:
-                    moving.append(r[key])
+                    moving.append(r["graph"])
             if not moving:
                 break
-            # All pages that link to a page belong to its graph, so any of their keys is its key.
-            sums = (R.sent_shares(graph, changes.where(F.col(key).isin(moving)), key)
-                    .groupBy("vid").agg((F.sum("share") * damping).alias("rank"),
-                                        F.first(key).alias(key)))
-            changes = graph.vertices.join(sums, "vid").select("vid", "nsplit", "rank", key)
+            changes = next_changes(graph, changes.where(F.col("graph").isin(moving)), damping)
             at += 1
     fs.delete_own(spark, earlier)
     graph.release()
     schema = f"{key} string, num_nodes long, rounds int"
-    return spark.createDataFrame([(k, n, rounds[k]) for k, n in sizes.items()], schema)
+    return spark.createDataFrame([(k, n, rounds[numbers[k]]) for k, n in sizes.items()], schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from frames import edges_df, lines_df
 from linkrank.functions.decimals import WHOLE, fixed, quotient, root_quotient
+from linkrank.operators import convergence
 from linkrank.operators import graph as G
 from linkrank.operators import runs as U
 from linkrank.operators.convergence import rounds_until_settled
@@ -45,6 +46,22 @@ def rounds_directly(edges, tolerance, upto=400):
     return len(names), last
 
 
+def test_rounds_add_up_changes_without_sorting_them(spark, monkeypatch):
+    plans = []
+    step = convergence.next_changes
+
+    def planned(graph, changes, damping):
+        after = step(graph, changes, damping)
+        plans.append(after._jdf.queryExecution().executedPlan().toString())
+        return after
+
+    monkeypatch.setattr(convergence, "next_changes", planned)
+    edges = spark.createDataFrame([("x", "a", "b"), ("x", "b", "a"), ("x", "c", "a")],
+                                  "run string, src string, dst string")
+    assert [r["num_nodes"] for r in rounds_until_settled(edges, "run", 0.1).collect()] == [3]
+    assert plans and all("HashAggregate" in p and "SortAggregate" not in p for p in plans)
+
+
 def test_rounds_until_settled_per_graph(spark):
     rng = np.random.default_rng(4)
     hub = [(f"p{i}", "hub") for i in range(30)] + [("hub", "p0"), ("p0", "p1")]
