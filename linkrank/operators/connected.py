@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.stats import reliable, with_global_position
+from linkrank.functions.stats import reliable
 from linkrank.operators.graph import vertex_set
 
 
+def _chosen(links: DataFrame, turn: int) -> DataFrame:
+    """(id, chosen): of each linked page and its neighbours, the first in an order drawn by ``turn``."""
+    mask = F.lit(random.Random(turn).getrandbits(62))
+    ends = links.union(links.select("b", "a"))
+    # An id's place is the id with some bits turned over, so the place tells the id.
+    near = ends.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(mask)).alias("near"))
+    return near.select(F.col("a").alias("id"), F.least(F.col("a").bitwiseXOR(mask), "near")
+                       .bitwiseXOR(mask).alias("chosen"))
+
+
 def connected_pages(edges: DataFrame) -> DataFrame:
     """(node, component, pages) for every page of the distinct edges (src, dst).
 
@@ -16,33 +28,29 @@ def connected_pages(edges: DataFrame) -> DataFrame:
     node, itself included, and ``pages`` their number. A page whose only edge
     leads to itself is alone.
 
-    Pages are numbered in the order of their names, so rounds move numbers
-    only. In each round, both ends of a link offer their label to the other
-    end and to that end's label, and every page then takes the label of its
-    label. Labels thus travel twice as far each round. Offers are reduced to
-    the least one before they are shuffled, so a hub costs one row per task.
+    In each round, every page chooses one of its neighbours or itself, and
+    the links then join the chosen pages only. As the order by which they
+    choose is drawn anew, a fixed share of the linked pages drops out on
+    average each round, whatever the shape of the graph, so all rounds
+    together cost little more than the first.
     """
-    ids = reliable(with_global_position(vertex_set(edges), [F.col("node")], "id"))
+    ids = reliable(vertex_set(edges).withColumn("id", F.monotonically_increasing_id()))
     links = reliable(edges.where("src != dst")
                      .join(ids.toDF("src", "a"), "src").join(ids.toDF("dst", "b"), "dst")
                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels, last = ids.select("id", F.col("id").alias("label")), None
-    while True:
-        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if total == last:
-            break
-        last = total
-        offers = (links.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
-                  .where("of_a != of_b")
-                  .select(F.explode(F.array(*[
-                      F.struct(F.col(to).alias("id"), F.col(offer).alias("offer"))
-                      for to, offer in (("b", "of_a"), ("of_b", "of_a"), ("a", "of_b"), ("of_a", "of_b"))
-                  ])).alias("o")).select("o.*").where("offer < id")
-                  .groupBy("id").agg(F.min("offer").alias("offer")))
-        taken = reliable(labels.join(offers, "id", "left")
-                         .select("id", F.least("label", "offer").alias("label")))
-        labels = reliable(taken.join(taken.toDF("label", "next"), "label")
-                          .select("id", F.col("next").alias("label")))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("pages"))
-    named = sizes.join(ids.toDF("component", "label"), "label")
-    return (ids.join(labels, "id").join(named, "label").select("node", "component", "pages"))
+    rounds: list[DataFrame] = []
+    while links.take(1):
+        chosen = reliable(_chosen(links, len(rounds)))
+        rounds.append(chosen)
+        links = reliable(links.join(chosen.toDF("a", "of_a"), "a").join(chosen.toDF("b", "of_b"), "b")
+                         .where("of_a != of_b")
+                         .select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
+                         .distinct())
+    # A page's group is what its choice chose, and so on to the last round; smallest rounds first.
+    group = ids.select("id", F.col("id").alias("group")).limit(0)
+    for chosen in reversed(rounds):
+        group = reliable(chosen.join(group.toDF("chosen", "group"), "chosen", "left")
+                         .select("id", F.coalesce("group", "chosen").alias("group")))
+    named = reliable(ids.join(group, "id", "left").select("node", F.coalesce("group", "id").alias("group")))
+    sizes = named.groupBy("group").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("pages"))
+    return named.join(sizes, "group").select("node", "component", "pages")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from frames import edges_df
+from linkrank.operators import connected
 from linkrank.operators.connected import connected_pages
 
 
@@ -39,3 +40,18 @@ def test_connected_pages_equal_a_search(spark):
 
 def test_a_graph_without_edges_has_no_pages(spark):
     assert connected_pages(edges_df(spark, [("a", "b")]).limit(0)).collect() == []
+
+
+def test_links_shrink_each_round_on_a_long_path(spark, monkeypatch):
+    left = []
+    choose = connected._chosen
+
+    def counted(links, turn):
+        left.append(links.count())
+        return choose(links, turn)
+
+    monkeypatch.setattr(connected, "_chosen", counted)
+    path = [(f"{i:04}", f"{i + 1:04}") for i in range(2000)]
+    found = connected_pages(edges_df(spark, path)).collect()
+    assert {(r["component"], r["pages"]) for r in found} == {("0000", 2001)}
+    assert left[0] == 2000 and sum(left) < 4 * left[0]
