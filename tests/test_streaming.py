@@ -64,6 +64,10 @@ def test_edges_of_a_backlog_are_one_batch(spark, scratch):
     assert batches_of_a_backlog(spark, scratch, dump_stream.ingest_edges, "edges") == ["batch_id=0"]
 
 
+def test_predicate_counts_of_a_backlog_are_one_batch(spark, scratch):
+    assert batches_of_a_backlog(spark, scratch, dump_stream.count_predicates, "deltas") == ["batch_id=0"]
+
+
 def test_predicate_and_shard_streams(spark, scratch):
     landing = f"{scratch}/manifest"
     files = dump_files(spark)
