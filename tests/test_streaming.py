@@ -68,6 +68,10 @@ def test_predicate_counts_of_a_backlog_are_one_batch(spark, scratch):
     assert batches_of_a_backlog(spark, scratch, dump_stream.count_predicates, "deltas") == ["batch_id=0"]
 
 
+def test_shards_of_a_backlog_are_one_batch(spark, scratch):
+    assert batches_of_a_backlog(spark, scratch, dump_stream.shard_stream, "kept") == ["batch_id=0"]
+
+
 def test_predicate_and_shard_streams(spark, scratch):
     landing = f"{scratch}/manifest"
     files = dump_files(spark)
