@@ -32,6 +32,19 @@ def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_ranks_of_the_anchored_job_are_read_by_many_tasks(spark, scratch):
+    link = "<http://dbpedia.org/ontology/wikiPageWikiLink>"
+    lines = lines_df(spark, [f"<http://x/page_{i}> {link} <http://x/page_{i * 7 % 900}> ." for i in range(900)])
+    lines.write.parquet(f"{scratch}/lines.parquet")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        run = rank_links(spark, f"{scratch}/lines.parquet", f"{scratch}/out", 1, anchored=True)
+        assert run.ranks.rdd.getNumPartitions() > 1 and run.ranks.count() == 900
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_round_trip_keeps_odd_names(spark, scratch):
     ranks = spark.createDataFrame([(n, 1.0 + i / 3) for i, n in enumerate(ODD_NAMES)], sinks.RANK_SCHEMA)
     sinks.sink_ranks_csv(ranks, f"{scratch}/folder")
