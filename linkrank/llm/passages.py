@@ -13,8 +13,8 @@ each overlap. Texts meet where a key is equal, each with the text of smallest id
 that has it, and passages are verified on the shingles themselves.
 
 That text may have no more than a part of the passage, such as a common line.
-Windows that no verified passage explains therefore meet again, on keys of twice
-as many hash functions, which texts with only a part in common hardly share.
+Where a key still has windows that no verified passage explains, all its texts
+are therefore compared with each other, on the shingles around their windows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm import words as W
-from linkrank.llm.common import only_ids, save, texts
+from linkrank.llm.common import drop_saved, groups, in_groups, only_ids, pair_blocks, save, texts
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
@@ -35,8 +35,8 @@ PERCENT = 75
 # Hash functions joined to one key. An exact copy of a passage always has equal keys. One of 0.75
 # similarity has an equal key in one of four pairs with a chance of 0.96 for each 50 words of it.
 PAIRS = ((0, 1), (2, 3), (4, 5), (6, 7))
-# Keys for windows that the first ones leave unexplained; each begins like one of the pairs.
-FOURS = ((0, 1, 2, 3), (2, 3, 4, 5), (4, 5, 6, 7), (6, 7, 0, 1))
+# Windows of one key that a task compares at once; larger keys are split in blocks.
+BLOCK_WINDOWS = 20_000
 
 _FIELDS = ["key", "id", "at"]
 _PASSAGE = "begin long, end long, other_begin long, other_end long, similarity double"
@@ -115,7 +115,7 @@ def joint_windows(windows: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.n
 
 
 def _windows(size: int, span: int, keys: Sequence[Sequence[int]]):
-    """Keys of each text's joint windows; of those at certain places if the rows name them."""
+    """Keys of each text's joint windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -130,15 +130,8 @@ def _windows(size: int, span: int, keys: Sequence[Sequence[int]]):
                     windows[k] = at, np.maximum(left, at - span + 1)
                 if not len(windows[k][0]):
                     continue
-                wanted = None
-                if batch.num_columns > 2:
-                    wanted = np.concatenate([
-                        batch.column(2)[i].values.to_numpy() + first[i - lo] for i in range(lo, hi)])
                 for key in keys:
                     places = joint_windows([windows[k] for k in key])
-                    if wanted is not None:
-                        keep = np.isin(places[0], wanted)
-                        places = [at[keep] for at in places]
                     joint = np.full(len(places[0]), key[0], np.uint64)
                     for k, at in zip(key, places, strict=True):
                         joint = W.mix(joint + hashes[k][at])
@@ -250,19 +243,90 @@ def _verify(size: int, span: int, percent: int):
 
 
 def _unexplained(met: DataFrame, found: DataFrame, size: int) -> DataFrame:
-    """Places of each text whose windows may share a passage with a text not yet compared.
+    """(key, windows, id, at, open): windows that may share a passage with a text not yet compared.
 
-    These are the windows of every key that has one outside all verified
-    passages, and at least two texts besides the first.
+    These are the windows of every key that has an open one, which is outside
+    all verified passages, and at least two texts besides the first.
     """
     known = found.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("known"))
     is_open = F.expr(f"known is null or not exists(known, p -> at between p.begin and p.end - {size})")
-    keys = (met.join(known, "id", "left").groupBy("key")
-            .agg(F.max(is_open).alias("open"), F.min("id").alias("low"), F.max("id").alias("high"))
-            .where("open and low < high").select("key"))
-    still = met.join(keys, "key", "left_semi")
-    return (still.select("id", "at").union(still.select("other", "other_at"))
-            .groupBy("id").agg(F.collect_set("at").alias("places")))
+    marked = met.join(known, "id", "left").select("key", "id", "at", is_open.alias("open"))
+    keys = (marked.groupBy("key").agg(F.max(F.when(F.col("open"), F.col("id"))).alias("last"),
+                                      F.min("id").alias("least"), F.count(F.lit(1)).alias("windows"))
+            .where("least < last").select("key", "windows"))
+    return marked.join(keys, "key")
+
+
+def _shared_around(size: int, span: int, percent: int):
+    """Pairs of texts in each block that share a passage around their windows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups(batches, "block"):
+            found = _compare(block, size, span, percent)
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["id", "other"])
+    return run
+
+
+def _reach(hit: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Steps from the first to the last place hit in each row; rows start at ``begin``."""
+    top = place.max() + 1
+    return (np.maximum.reduceat(hit * place, begin)
+            + np.maximum.reduceat(hit * (top - place), begin) - top + 1)
+
+
+def _compare(block: pa.Table, size: int, span: int, percent: int) -> set[tuple[int, int]]:
+    """Match each open window to the first one of a smaller id that shares a passage with it.
+
+    Only windows with as many shingles in common as a passage needs, and as far
+    apart, are compared in full.
+    """
+    need = -(-2 * percent * span // (100 + percent))
+    ids, side = block["id"].to_numpy(), block["side"].to_numpy()
+    if ids.min() == ids.max():
+        return set()
+    unmatched = block["open"].to_numpy()
+    once = {(i, s, o): at for at, (i, s, o) in enumerate(
+        zip(ids.tolist(), block["around"].to_pylist(), unmatched.tolist(), strict=True))}
+    kept = np.fromiter(once.values(), np.int64)  # a text can repeat itself very often
+    ids, side, unmatched = ids[kept], side[kept], unmatched[kept]
+    around = [np.frombuffer(s, np.uint32) for _, s, _ in once]
+    sizes = np.array([len(a) for a in around])
+    flat, row = np.concatenate(around), np.repeat(np.arange(len(ids)), sizes)
+    order = np.argsort(flat)
+    new = np.concatenate([[True], flat[order][1:] != flat[order][:-1]])
+    cuts, owner = np.flatnonzero(new), ids[row[order]]
+    repeated = np.minimum.reduceat(owner, cuts) < np.maximum.reduceat(owner, cuts)
+    value = np.empty(len(flat), np.int64)
+    value[order] = np.cumsum(new) - 1
+    # Shingles of a single text can't be shared: after a common line, few others are left.
+    hit, begin = repeated[value].astype(np.int64), np.cumsum(sizes) - sizes
+    place = np.arange(1, len(flat) + 1) - begin[row]
+    rows = np.flatnonzero((np.add.reduceat(hit, begin) >= need) & (_reach(hit, place, begin) >= span))
+    rows = rows[np.argsort(ids[rows], kind="stable")]
+    if len(rows) < 2:
+        return set()
+    held = [value[row_begin: row_begin + n] for row_begin, n in
+            zip(begin[rows], sizes[rows], strict=True)]
+    ids, side, unmatched, around = ids[rows], side[rows], unmatched[rows], [around[i] for i in rows]
+    starts = np.cumsum([0, *(len(h) for h in held)])
+    flat, marked = np.concatenate(held), np.zeros(len(cuts), np.int64)
+    place = np.concatenate([np.arange(1, len(h) + 1) for h in held])
+    found: set[tuple[int, int]] = set()
+    for i in range(len(ids) - 1):
+        others = i + 1 + np.flatnonzero(unmatched[i + 1:])
+        if not len(others):
+            break
+        marked[held[i]] = 1
+        hit, begin = marked[flat[starts[i + 1]:]], starts[i + 1: -1] - starts[i + 1]
+        marked[held[i]] = 0
+        near = (np.add.reduceat(hit, begin) >= need) & (_reach(hit, place[starts[i + 1]:], begin) >= span)
+        near = near[others - i - 1] & (ids[others] != ids[i])
+        for j in others[near & ((side[others] != side[i]) | (side[others] == 2))]:
+            if shared_passages(around[j], around[i], size, span, percent):
+                found.add((int(ids[j]), int(ids[i])))
+                unmatched[j] = False
+    return found
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -281,26 +345,36 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     span = passage_words - shingle_words + 1
     base = texts(docs, id_col, text_col).where("id is not null")
 
-    def meet(rows: DataFrame, keys: Sequence[Sequence[int]]) -> DataFrame:
-        windows = rows.mapInArrow(_windows(shingle_words, span, keys), "key long, id long, at int")
-        return save(windows.repartition("key").sortWithinPartitions("key", "id", "at").mapInArrow(
-            _meet, "key long, id long, at int, other long, other_at int"), "met")
+    windows = base.mapInArrow(_windows(shingle_words, span, PAIRS), "key long, id long, at int")
+    met = save(windows.repartition("key").sortWithinPartitions("key", "id", "at").mapInArrow(
+        _meet, "key long, id long, at int, other long, other_at int"), "met")
+
+    def positions(ids: DataFrame) -> DataFrame:
+        return save(only_ids(base, ids).mapInArrow(_positions(shingle_words),
+                                                   "id long, shingles binary"), "positions")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select("id").union(pairs.select("other")).distinct()
-        places = save(only_ids(base, ids).mapInArrow(_positions(shingle_words),
-                                                     "id long, shingles binary"), "positions")
+    def verified(pairs: DataFrame, places: DataFrame) -> DataFrame:
         return save(pairs.join(places, "id").join(places.toDF("other", "shingles2"), "other")
                     .mapInArrow(_verify(shingle_words, span, percent),
                                 f"id long, other long, {_PASSAGE}"), "passages")
 
-    met = meet(base, PAIRS)
     pairs = save(met.select("id", "other").distinct(), "pairs")
-    found = verified(pairs)
-    again = save(_unexplained(met, found, shingle_words), "unexplained")
-    late = meet(only_ids(base, again.select("id")).join(again, "id"), FOURS)
-    more = verified(save(late.select("id", "other").distinct()
-                         .join(pairs, ["id", "other"], "left_anti"), "late-pairs"))
+    places = positions(pairs.select("id").union(pairs.select("other")).distinct())
+    found = verified(pairs, places)
+
+    still = save(_unexplained(met, found, shingle_words), "unexplained")
+    drop_saved(met)
+    # As far as a passage that holds the window's place can reach.
+    around = F.expr(f"substring(shingles, 4 * greatest(at - {span - 1}, 0) + 1, "
+                    f"4 * (least(at, {span - 1}) + {span}))")
+    blocks = pair_blocks(still.join(places, "id").select("key", "windows", "id", "open", around.alias("around")),
+                         "key", F.ceil(F.col("windows") / F.lit(BLOCK_WINDOWS)), "id")
+    late = save(in_groups(blocks.select("block", "id", "side", "open", "around"), "block")
+                .mapInArrow(_shared_around(shingle_words, span, percent), "id long, other long")
+                .distinct().join(pairs, ["id", "other"], "left_anti"), "late-pairs")
+    more = verified(late, places)
+    for done in (pairs, places, still, late):
+        drop_saved(done)
     return found.union(more).distinct().select(
         F.col("id").alias(id_col), "begin", "end", F.col("other").alias("other_id"),
         "other_begin", "other_end", "similarity")

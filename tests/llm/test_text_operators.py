@@ -204,6 +204,16 @@ def test_passage_is_found_behind_documents_with_a_part_of_it(spark):
         assert all((r["begin"], r["end"], r["other_begin"]) == (80, 140, 80) for r in rows)
 
 
+def test_passage_is_found_behind_documents_with_nearly_all_of_it(spark):
+    for seed in range(3):
+        words = prose(300 + seed, 52).split()
+        parts = [" ".join(words[a: a + 49]) for a in (0, 3)] * 3
+        texts = [f"{prose(20 * seed + i, 60)} {part} {prose(700 + 20 * seed + i, 60)}"
+                 for i, part in enumerate([*parts, " ".join(words), " ".join(words)])]
+        rows = passages.repeated_passages(docs_df(spark, texts)).collect()
+        assert (7, 6, 60, 112) in {(r["doc_id"], r["other_id"], r["begin"], r["end"]) for r in rows}
+
+
 def test_compact_windows_equal_all_subsequences():
     random_ = np.random.default_rng(0)
     for turn in range(80):
