@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,11 +98,12 @@ def count_predicates(spark: SparkSession, manifest: str, output: str,
         per_pair = P.parse_triples(lines).groupBy("predicate", "subject").agg(
             F.count(F.lit(1)).alias("n"))
         per_pair = per_pair.join(pairs.before(batch_id).withColumn("_seen", F.lit(True)),
-                                 ["predicate", "subject"], "left")
+                                 ["predicate", "subject"], "left").persist(StorageLevel.MEMORY_AND_DISK)
         pairs.write(per_pair.where(F.col("_seen").isNull()), batch_id)
         deltas.write(per_pair.groupBy("predicate").agg(
             F.sum("n").cast("long").alias("n_lines"),
             F.count_if(F.col("_seen").isNull()).cast("long").alias("n_subjects")), batch_id)
+        per_pair.unpersist()
 
     run_available(spark, manifest, MANIFEST, checkpoint, process)
     return deltas.read().groupBy("predicate").agg(

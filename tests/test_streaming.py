@@ -72,6 +72,30 @@ def test_shards_of_a_backlog_are_one_batch(spark, scratch):
     assert batches_of_a_backlog(spark, scratch, dump_stream.shard_stream, "kept") == ["batch_id=0"]
 
 
+def lines_read(spark, scratch, monkeypatch, job):
+    """Lines of one file, and how many a job over it read."""
+    seen, new_lines = spark.sparkContext.accumulator(0), dump_stream._new_lines
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+        lines = new_lines(*args)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(dump_stream, "_new_lines", counted)
+    name, df = dump_files(spark)[0]
+    land_dump(spark, df, scratch, name)
+    job(spark, f"{scratch}/manifest", f"{scratch}/out", f"{scratch}/ck")
+    return df.count(), seen.value
+
+
+def test_predicate_counts_read_lines_once(spark, scratch, monkeypatch):
+    there, read = lines_read(spark, scratch, monkeypatch, dump_stream.count_predicates)
+    assert read == there
+
+
 def test_predicate_and_shard_streams(spark, scratch):
     landing = f"{scratch}/manifest"
     files = dump_files(spark)
