@@ -123,9 +123,10 @@ def shard_stream(spark: SparkSession, manifest: str, output: str, checkpoint: st
     kept = BatchTable(spark, f"{out}/kept", KEPT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = _new_lines(batch, log, batch_id)
+        lines = _new_lines(batch, log, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         rows = S.with_shard(S.sample_by_subject(S.statement_subjects(lines), rate), shards)
         kept.write(rows, batch_id)
+        lines.unpersist()
         written = spark.read.parquet(f"{kept.path}/batch_id={batch_id}")
         order = ["shard", "file", "line_no"]
         (written.repartitionByRange(*order).sortWithinPartitions(*order)

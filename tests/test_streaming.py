@@ -96,6 +96,11 @@ def test_predicate_counts_read_lines_once(spark, scratch, monkeypatch):
     assert read == there
 
 
+def test_shards_read_lines_once(spark, scratch, monkeypatch):
+    there, read = lines_read(spark, scratch, monkeypatch, dump_stream.shard_stream)
+    assert read == there
+
+
 def test_predicate_and_shard_streams(spark, scratch):
     landing = f"{scratch}/manifest"
     files = dump_files(spark)
