@@ -178,10 +178,17 @@ def _positions(size: int):
     return run
 
 
-def _runs(places: np.ndarray, gap: int) -> list[tuple[int, int]]:
-    """First and last of the places that follow each other with at most ``gap`` steps."""
-    cuts = np.flatnonzero(np.diff(places) > gap) + 1
-    return [(int(p[0]), int(p[-1])) for p in np.split(places, cuts) if len(p)]
+def _runs(places: np.ndarray, gap: int, span: int) -> list[tuple[int, int]]:
+    """First and last of the places that follow each other with at most ``gap`` steps.
+
+    Only runs that reach over ``span`` places or more are listed.
+    """
+    if not len(places) or places[-1] - places[0] + 1 < span:
+        return []
+    cuts = np.flatnonzero(places[1:] - places[:-1] > gap)
+    first = [int(places[0]), *places[cuts + 1].tolist()]
+    last = [*places[cuts].tolist(), int(places[-1])]
+    return [(x, y) for x, y in zip(first, last, strict=True) if y - x + 1 >= span]
 
 
 def _distinct(x: np.ndarray) -> np.ndarray:
@@ -208,19 +215,15 @@ def shared_passages(a: np.ndarray, b: np.ndarray, size: int, span: int, percent:
     out: list[tuple[int, int, int, int, float]] = []
     # An edit touches as many shingles as a shingle has words; two may stand side by side.
     gap = 2 * size + 1
-    for x, y in _runs(np.flatnonzero(_held(a, _distinct(b))), gap):
-        if y - x + 1 < span:
-            continue
+    for x, y in _runs(np.flatnonzero(_held(a, _distinct(b))), gap, span):
         part = _distinct(a[x: y + 1])
-        for u, v in _runs(np.flatnonzero(_held(b, part)), gap):
-            if v - u + 1 < span:
-                continue
+        for u, v in _runs(np.flatnonzero(_held(b, part)), gap, span):
             other = _distinct(b[u: v + 1])
-            for w, z in _runs(x + np.flatnonzero(_held(a[x: y + 1], other)), gap):
+            for w, z in _runs(x + np.flatnonzero(_held(a[x: y + 1], other)), gap, span):
                 mine = _distinct(a[w: z + 1])
                 both = int(_held(mine, other).sum())
                 share = both / (len(mine) + len(other) - both)
-                if z - w + 1 >= span and 100 * share >= percent:
+                if 100 * share >= percent:
                     out.append((w, z + size, u, v + size, share))
     return out
 
@@ -259,73 +262,139 @@ def _unexplained(met: DataFrame, found: DataFrame, size: int) -> DataFrame:
 
 def _shared_around(size: int, span: int, percent: int):
     """Pairs of texts in each block that share a passage around their windows."""
+    def pairs(blocks: list[pa.Table]) -> pa.RecordBatch:
+        found = np.array(sorted(_compare(pa.concat_tables(blocks), size, span, percent)), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found.reshape(-1, 2).T], ["id", "other"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0  # most blocks are small, so many are compared in one go
         for block in groups(batches, "block"):
-            found = _compare(block, size, span, percent)
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["id", "other"])
+            waiting.append(block)
+            rows += len(block)
+            if rows >= BLOCK_WINDOWS:
+                yield pairs(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield pairs(waiting)
     return run
 
 
-def _reach(hit: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Steps from the first to the last place hit in each row; rows start at ``begin``."""
-    top = place.max() + 1
-    return (np.maximum.reduceat(hit * place, begin)
-            + np.maximum.reduceat(hit * (top - place), begin) - top + 1)
+def _starts(*ordered: np.ndarray) -> np.ndarray:
+    """Where the values of sorted columns change, the first place included."""
+    new = np.zeros(len(ordered[0]), bool)
+    new[:1] = True
+    for c in ordered:
+        new[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(new)
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    sizes = end - begin
+    return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+
 
+def _extent(row: np.ndarray, place: np.ndarray, gap: int
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row that has places: their number, how far they reach, whether they are one run."""
+    begin = _starts(row)
+    end = np.append(begin[1:], len(row)) - 1
+    wide = np.zeros(len(place), np.int64)
+    np.cumsum(place[1:] - place[:-1] > gap, out=wide[1:])
+    return end - begin + 1, place[end] - place[begin] + 1, wide[end] == wide[begin]
 
-def _compare(block: pa.Table, size: int, span: int, percent: int) -> set[tuple[int, int]]:
-    """Match each open window to the first one of a smaller id that shares a passage with it.
 
-    Only windows with as many shingles in common as a passage needs, and as far
-    apart, are compared in full.
+def _may_share(own: np.ndarray, others: np.ndarray, sizes: np.ndarray, repeats: np.ndarray,
+               slots: np.ndarray, size: int, span: int, percent: int) -> np.ndarray:
+    """Which of the other windows may share a passage with one, by the shingles around them.
+
+    ``others`` has the shingles of one window after the other, each with at
+    least one in common; ``repeats`` tells how many of them stood there before.
+    Where the common ones are a single run in both, the similarity of the
+    passage is known from their number, but for repeats. ``slots`` has -1 for
+    every shingle, before and after.
     """
+    gap = 2 * size + 1
     need = -(-2 * percent * span // (100 + percent))
-    ids, side = block["id"].to_numpy(), block["side"].to_numpy()
-    if ids.min() == ids.max():
-        return set()
-    unmatched = block["open"].to_numpy()
-    once = {(i, s, o): at for at, (i, s, o) in enumerate(
-        zip(ids.tolist(), block["around"].to_pylist(), unmatched.tolist(), strict=True))}
-    kept = np.fromiter(once.values(), np.int64)  # a text can repeat itself very often
-    ids, side, unmatched = ids[kept], side[kept], unmatched[kept]
-    around = [np.frombuffer(s, np.uint32) for _, s, _ in once]
-    sizes = np.array([len(a) for a in around])
-    flat, row = np.concatenate(around), np.repeat(np.arange(len(ids)), sizes)
-    order = np.argsort(flat)
-    new = np.concatenate([[True], flat[order][1:] != flat[order][:-1]])
-    cuts, owner = np.flatnonzero(new), ids[row[order]]
-    repeated = np.minimum.reduceat(owner, cuts) < np.maximum.reduceat(owner, cuts)
+    values, slot = np.unique(own, return_inverse=True)
+    slots[values] = np.arange(len(values))
+    at = slots[others]
+    slots[values] = -1
+    hit = np.flatnonzero(at >= 0)
+    row = np.repeat(np.arange(len(sizes)), sizes)[hit]
+    held = np.zeros((len(sizes), len(values)), bool)
+    held[row, at[hit]] = True
+    number, reach, whole = _extent(*np.nonzero(held[:, slot]), gap)
+    _, other_reach, other_whole = _extent(row, hit, gap)
+    both = held.sum(axis=1)
+    union = reach - (len(own) - len(values)) + other_reach - repeats - both
+    alike = (other_reach >= span) & (100 * both >= percent * union)
+    return (number >= need) & (reach >= span) & (alike | ~whole | ~other_whole)
+
+
+def _compare(blocks: pa.Table, size: int, span: int, percent: int) -> set[tuple[int, int]]:
+    """Match each open window to the first one of its block and a smaller id that shares a passage.
+
+    Windows with the same shingles around them are compared as one. Two are
+    only compared if they have one of the rarer shingles in common.
+    """
+    need = -(-2 * percent * span // (100 + percent))
+    ids, block, side = (blocks[c].to_numpy() for c in ("id", "block", "side"))
+    around = blocks["around"].combine_chunks().dictionary_encode()
+    text = around.indices.to_numpy()
+    order = np.lexsort((ids, side, text, block))
+    begin = _starts(*(c[order] for c in (block, text, side)))
+    least, most = ids[order][begin], ids[order][np.append(begin[1:], len(ids)) - 1]
+    by_id = np.argsort(least, kind="stable")
+    number = np.empty(len(ids), np.int64)  # of the surroundings, by the least id that has them
+    number[order] = np.repeat(np.argsort(by_id), np.diff(begin, append=len(ids)))
+    first, least, most = order[begin][by_id], least[by_id], most[by_id]
+    side, block = side[first], np.unique(block[first], return_inverse=True)[1]
+    shingles = [np.frombuffer(around.dictionary[t].as_buffer(), np.uint32) for t in text[first].tolist()]
+    seekers: dict[int, set[int]] = {}
+    is_open = blocks["open"].to_numpy()
+    for k, i in zip(number[is_open].tolist(), ids[is_open].tolist(), strict=True):
+        seekers.setdefault(k, set()).add(i)
+
+    sizes = np.array([len(s) for s in shingles])
+    ends, row = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    flat = block[row].astype(np.uint64) << np.uint64(32) | np.concatenate(shingles)
+    order = np.argsort(flat, kind="stable")
+    begin, holders = _starts(flat[order]), row[order]
     value = np.empty(len(flat), np.int64)
-    value[order] = np.cumsum(new) - 1
+    value[order] = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(flat)))
     # Shingles of a single text can't be shared: after a common line, few others are left.
-    hit, begin = repeated[value].astype(np.int64), np.cumsum(sizes) - sizes
-    place = np.arange(1, len(flat) + 1) - begin[row]
-    rows = np.flatnonzero((np.add.reduceat(hit, begin) >= need) & (_reach(hit, place, begin) >= span))
-    rows = rows[np.argsort(ids[rows], kind="stable")]
-    if len(rows) < 2:
+    common = np.minimum.reduceat(least[holders], begin) < np.maximum.reduceat(most[holders], begin)
+    hit = np.flatnonzero(common[value])
+    if not len(hit):
         return set()
-    held = [value[row_begin: row_begin + n] for row_begin, n in
-            zip(begin[rows], sizes[rows], strict=True)]
-    ids, side, unmatched, around = ids[rows], side[rows], unmatched[rows], [around[i] for i in rows]
-    starts = np.cumsum([0, *(len(h) for h in held)])
-    flat, marked = np.concatenate(held), np.zeros(len(cuts), np.int64)
-    place = np.concatenate([np.arange(1, len(h) + 1) for h in held])
+    fit = np.zeros(len(sizes), bool)
+    hits, reach, _ = _extent(row[hit], hit, 0)
+    fit[row[hit][_starts(row[hit])]] = (hits >= need) & (reach >= span)
+    kept = fit[holders]
+    holders, held = holders[kept], value[order][kept]
+    bounds = np.searchsorted(held, np.arange(len(begin) + 1))
+    frequency = np.diff(bounds)
+    repeats = sizes - np.bincount(holders[_starts(held, holders)], minlength=len(sizes))
+    slots, met = np.full(len(begin), -1), np.zeros(len(sizes), bool)
+
     found: set[tuple[int, int]] = set()
-    for i in range(len(ids) - 1):
-        others = i + 1 + np.flatnonzero(unmatched[i + 1:])
+    for i in sorted(k for k in seekers if fit[k]):
+        own = value[ends[i] - sizes[i]: ends[i]]
+        # Of ``need`` common shingles, one is among the rarest that are left without the others.
+        rarest = own[np.argsort(frequency[own])[: len(own) - need + 1]]
+        met[:] = False
+        met[holders[_ranges(bounds[rarest], bounds[rarest + 1])]] = True
+        others = np.flatnonzero(met)
+        others = others[(least[others] < max(seekers[i])) & ((side[others] != side[i]) | (side[others] == 2))]
         if not len(others):
-            break
-        marked[held[i]] = 1
-        hit, begin = marked[flat[starts[i + 1]:]], starts[i + 1: -1] - starts[i + 1]
-        marked[held[i]] = 0
-        near = (np.add.reduceat(hit, begin) >= need) & (_reach(hit, place[starts[i + 1]:], begin) >= span)
-        near = near[others - i - 1] & (ids[others] != ids[i])
-        for j in others[near & ((side[others] != side[i]) | (side[others] == 2))]:
-            if shared_passages(around[j], around[i], size, span, percent):
-                found.add((int(ids[j]), int(ids[i])))
-                unmatched[j] = False
+            continue
+        theirs = value[_ranges(ends[others] - sizes[others], ends[others])]
+        near = _may_share(own, theirs, sizes[others], repeats[others], slots, size, span, percent)
+        for j in others[near].tolist():
+            if shared_passages(shingles[i], shingles[j], size, span, percent):
+                found.update((k, int(least[j])) for k in seekers[i] if k > least[j])
+                break
     return found
 
 

@@ -214,6 +214,28 @@ def test_passage_is_found_behind_documents_with_nearly_all_of_it(spark):
         assert (7, 6, 60, 112) in {(r["doc_id"], r["other_id"], r["begin"], r["end"]) for r in rows}
 
 
+def test_windows_that_are_too_different_are_not_compared_in_full(monkeypatch):
+    random_ = np.random.default_rng(5)
+    common, rows = random_.integers(0, 1 << 32, 91, dtype=np.uint32), []
+    for i in range(60):  # versions of one text, each with every third part rewritten
+        own = common.copy()
+        for at in range(i % 9, 91, 9):
+            own[at: at + 3] = random_.integers(0, 1 << 32, len(own[at: at + 3]), dtype=np.uint32)
+        rows.append((i % 2, i, own))
+    rows += [(0, 70, rows[20][2]), (0, 71, np.roll(rows[30][2], 20)), (1, 72, rows[20][2])]
+    table = pa.table({"block": [r[0] for r in rows], "id": [r[1] for r in rows], "side": [2] * len(rows),
+                      "open": [True] * len(rows), "around": [r[2].tobytes() for r in rows]})
+    full, compare = [], passages.shared_passages
+
+    def counted(*args):
+        full.append(args)
+        return compare(*args)
+
+    monkeypatch.setattr(passages, "shared_passages", counted)
+    assert passages._compare(table, 5, 46, 75) == {(70, 20), (71, 30)}
+    assert len(full) < 100  # of 900 pairs in each block
+
+
 def test_compact_windows_equal_all_subsequences():
     random_ = np.random.default_rng(0)
     for turn in range(80):
